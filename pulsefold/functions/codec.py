@@ -68,11 +68,21 @@ def report_reason(value: Column, parsed: Column) -> Column:
     )
 
 
+def _parsed_once(records: DataFrame, parsed: Column) -> DataFrame:
+    """Add the parsed payload as ``_p``, evaluated once per row.
+
+    The parse is produced by a one-element ``explode`` (a Generate node), so a
+    later filter on fields of ``_p`` is not pushed down into copies of the
+    parse: without it, each reference to ``_p`` re-parses the payload.
+    """
+    return records.select("*", F.explode(F.array(parsed)).alias("_p"))
+
+
 def with_report_fields(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``subcomponent_id``, ``status`` and ``reject_reason`` from a text payload column."""
     v = F.col(value_col)
     return (
-        records.withColumn("_p", parse_report(v))
+        _parsed_once(records, parse_report(v))
         .withColumn("reject_reason", report_reason(v, F.col("_p")))
         .withColumn("subcomponent_id", F.col("_p.subcomponentId"))
         .withColumn("status", normalize_status(F.col("_p.subcomponentStatus")))
@@ -92,7 +102,7 @@ def with_component_fields(records: DataFrame, value_col: str = "value") -> DataF
         ),
     )
     return (
-        records.withColumn("_p", parse_component(v))
+        _parsed_once(records, parse_component(v))
         .withColumn("reject_reason", object_reason(v, p))
         .withColumn("component_id", p["componentId"])
         .withColumn("component_status", normalize_status(p["componentStatus"]))

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.status import code_status, status_code
@@ -159,40 +159,105 @@ def annotate(reports: DataFrame, group_cols: list[str], seeds: Seeds) -> DataFra
     return r.join(summary, "component_id", "inner").join(pos, ["component_id", CID], "left")
 
 
+def _chunk_table(a: DataFrame, g: list[str]) -> DataFrame:
+    """Per ``(group, chunk)``: each reported child's status code before the chunk
+    (``_m``, a map) and the KO/UNKNOWN/null count changes of all earlier chunks.
+
+    Built from one row per (group, child, chunk), so it is small next to the reports.
+    """
+    s = a.groupBy(*g, CID, BUCKET).agg(
+        F.max_by("_code", "seq").alias("_last"), F.first("_init").alias("_init")
+    )
+    s = s.withColumn("_before", F.lag("_last").over(Window.partitionBy(*g, CID).orderBy(BUCKET)))
+    start = F.coalesce(F.col("_before"), F.col("_init"))
+
+    def d(code: int) -> Column:
+        return (F.col("_last") == code).cast("int") - F.coalesce((start == code).cast("int"), F.lit(0))
+
+    c = s.groupBy(*g, BUCKET).agg(
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("_before").isNotNull(), F.struct(F.col(CID), F.col("_before"))))
+        ).alias("_m"),
+        F.sum(d(1)).alias("_dk"),
+        F.sum(d(2)).alias("_du"),
+        F.sum(d(3)).alias("_dn"),
+    )
+    w = Window.partitionBy(*g).orderBy(BUCKET)
+    wb = w.rowsBetween(Window.unboundedPreceding, -1)
+    return c.select(
+        *g,
+        BUCKET,
+        "_m",
+        F.coalesce(F.sum("_dk").over(wb), F.lit(0)).alias("_st_ko"),
+        F.coalesce(F.sum("_du").over(wb), F.lit(0)).alias("_st_unk"),
+        F.coalesce(F.sum("_dn").over(wb), F.lit(0)).alias("_st_null"),
+        (F.col(BUCKET) == F.max(BUCKET).over(Window.partitionBy(*g))).alias("_last_chunk"),
+    )
+
+
+def _row_verdicts(rows: DataFrame, g: list[str]) -> DataFrame:
+    """Per report: counts of KO/UNKNOWN/null children right after it, ``_verdict``
+    and ``_within`` (last decided verdict so far inside its chunk)."""
+    prev = F.coalesce(
+        F.lag("_code").over(Window.partitionBy(*g, CID, BUCKET).orderBy("seq")),
+        F.try_element_at(F.col("_m"), F.col(CID)),
+        F.col("_init"),
+    )
+
+    def delta(code: int) -> Column:
+        return (F.col("_code") == code).cast("int") - F.coalesce((prev == code).cast("int"), F.lit(0))
+
+    w = Window.partitionBy(*g, BUCKET).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    r = rows.select("*", delta(1).alias("_d_ko"), delta(2).alias("_d_unk"), delta(3).alias("_d_null"))
+    ko = F.sum("_d_ko").over(w) + F.col("_st_ko") + F.col("_s_ko")
+    unk = F.sum("_d_unk").over(w) + F.col("_st_unk") + F.col("_s_unk")
+    nul = F.sum("_d_null").over(w) + F.col("_st_null") + F.col("_s_null")
+    r = r.select(
+        "*",
+        F.when(ko > 0, F.lit("KO")).when(unk > 0, F.lit("UNKNOWN")).when(nul == 0, F.lit("OK")).alias("_verdict"),
+    )
+    return r.select("*", F.last("_verdict", ignorenulls=True).over(w).alias("_within")).drop(
+        "_d_ko", "_d_unk", "_d_null"
+    )
+
+
 def with_parent(annot: DataFrame, group_cols: list[str]) -> DataFrame:
     """Add, per report, ``_verdict`` (the rollup right after it, null when undecided)
-    and ``component_status`` (the parent right after it)."""
+    and ``component_status`` (the parent right after it: the last decided
+    verdict so far, else the seed's parent)."""
     g = list(group_cols)
-    # Co-locate each (group, chunk) once; every window below is keyed by a superset.
+    # One shuffle: every window and aggregate below is keyed by a superset of
+    # (group, chunk), and all branches read this same exchange.
     a = annot.repartition(*g, BUCKET)
-    a = running(a, [*g, CID], "seq", [Running("_prev", F.struct("_code"), "last")], inclusive=False)
-    prev = F.coalesce(F.col("_prev._code"), F.col("_init"))
-
-    def delta(code: int) -> Column:
-        new = (F.col("_code") == code).cast("int")
-        old = F.coalesce((prev == code).cast("int"), F.lit(0))
-        return new - old
-
-    a = a.select("*", delta(1).alias("_d_ko"), delta(2).alias("_d_unk"), delta(3).alias("_d_null"))
-    a = running(
-        a,
-        g,
-        "seq",
-        [
-            Running("_c_ko", F.col("_d_ko"), "sum"),
-            Running("_c_unk", F.col("_d_unk"), "sum"),
-            Running("_c_null", F.col("_d_null"), "sum"),
-        ],
-    )
-    verdict = (
-        F.when(F.col("_c_ko") + F.col("_s_ko") > 0, F.lit("KO"))
-        .when(F.col("_c_unk") + F.col("_s_unk") > 0, F.lit("UNKNOWN"))
-        .when(F.col("_c_null") + F.col("_s_null") == 0, F.lit("OK"))
-    )
-    a = a.withColumn("_verdict", verdict)
-    a = running(a, g, "seq", [Running("_held", F.col("_verdict"), "last")])
-    a = a.withColumn("component_status", F.coalesce(F.col("_held"), F.col("_s_parent")))
-    return a.drop("_prev", "_d_ko", "_d_unk", "_d_null", "_c_ko", "_c_unk", "_c_null", "_held")
+    chunks = _chunk_table(a, g)
+    rows = _row_verdicts(a.join(chunks, [*g, BUCKET], "left"), g)
+    # Last decided verdict before each chunk; only chunks followed by another
+    # chunk of the same group contribute, so single-chunk groups skip this.
+    inner = chunks.filter(~F.col("_last_chunk"))
+    ld = (
+        _row_verdicts(a.join(inner, [*g, BUCKET], "inner"), g)
+        .groupBy(*g, BUCKET)
+        .agg(F.expr("max_by(_verdict, seq) FILTER (WHERE _verdict IS NOT NULL)").alias("_ld"))
+    )
+    # For chunk k, the latest decided verdict of any chunk before k: chunk rows
+    # (kind 0) sort before verdict rows (kind 1) of the same chunk.
+    prior = (
+        chunks.select(*g, BUCKET, F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("_ld"))
+        .unionByName(ld.select(*g, BUCKET, F.lit(1).alias("_kind"), "_ld"))
+    )
+    prior = prior.select(
+        *g,
+        BUCKET,
+        "_kind",
+        F.last("_ld", ignorenulls=True)
+        .over(Window.partitionBy(*g).orderBy(BUCKET, "_kind").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_ld_before"),
+    ).filter(F.col("_kind") == 0).drop("_kind")
+    out = rows.join(prior, [*g, BUCKET], "left")
+    out = out.withColumn(
+        "component_status", F.coalesce(F.col("_within"), F.col("_ld_before"), F.col("_s_parent"))
+    )
+    return out.drop("_m", "_st_ko", "_st_unk", "_st_null", "_last_chunk", "_within", "_ld_before")
 
 
 def _seed_pairs(probes: DataFrame, seeds: Seeds) -> DataFrame:
@@ -211,71 +276,68 @@ def _seed_pairs(probes: DataFrame, seeds: Seeds) -> DataFrame:
 def states_at(annot: DataFrame, probes: DataFrame, group_cols: list[str], seeds: Seeds) -> DataFrame:
     """The child list of each probe's group right after report ``_probe_seq``.
 
-    ``probes`` has the group columns and ``_probe_seq``; the result adds
-    ``subcomponents`` (one row per probe).  Each child's status is found by an
-    as-of lookup (its last report at or before the probe), run as a chunked scan.
+    ``probes`` has the group columns, ``_probe_seq`` (unique per group) and any
+    other columns, which are carried to the result; the result adds
+    ``subcomponents`` (one row per probe).  Each child's status is an as-of
+    lookup (its last report at or before the probe), computed per
+    ``(group, chunk)`` from the chunk-start state plus a window inside the chunk.
     """
     g = list(group_cols)
-    p = probes.select(*g, "_probe_seq").distinct()
+    carry = [c for c in probes.columns if c not in (*g, "_probe_seq")]
+    chunk = seeds.chunk_size
+    p = probes
 
     new_children = (
         annot.filter(F.col("_slot").isNull()).groupBy(*g, CID).agg(F.min("seq").alias("_first_seq"))
     )
     pairs_new = p.join(new_children, g, "inner").filter(F.col("_first_seq") <= F.col("_probe_seq")).select(
-        *g,
-        "_probe_seq",
-        F.col(CID).alias("sid"),
-        F.lit(1).alias("_tag"),
-        F.col("_first_seq").alias("_ord"),
-        F.lit(None).cast("int").alias("scode"),
-        F.lit(True).alias("updatable"),
+        *g, "_probe_seq", *carry,
+        F.col(CID).alias("sid"), F.lit(1).alias("_tag"), F.col("_first_seq").alias("_ord"),
+        F.lit(None).cast("int").alias("scode"), F.lit(True).alias("updatable"),
     )
     pairs_seed = _seed_pairs(p, seeds).select(
-        *g,
-        "_probe_seq",
-        "sid",
-        F.lit(0).alias("_tag"),
-        F.col("pos").cast("long").alias("_ord"),
-        "scode",
-        "updatable",
+        *g, "_probe_seq", *carry,
+        "sid", F.lit(0).alias("_tag"), F.col("pos").cast("long").alias("_ord"), "scode", "updatable",
     )
-    pairs = pairs_new.unionByName(pairs_seed)
+    pairs = pairs_new.unionByName(pairs_seed).select(
+        "*", F.col("_probe_seq").alias("seq"), F.when(F.col("updatable"), 1).otherwise(2).alias("_kind"),
+        F.lit(None).cast("int").alias("_code"),
+    )
+    events = annot.select(*g, F.col(CID).alias("sid"), "seq", F.lit(0).alias("_kind"), "_code")
+    u = with_chunk(events.unionByName(pairs, allowMissingColumns=True), "seq", chunk)
+    u = u.repartition(*g, BUCKET)
 
-    # As-of lookup: union report events with probe events, order by (seq, kind).
-    chunk = seeds.chunk_size
-    events = annot.select(
-        *g, F.col(CID).alias("sid"), "seq", F.lit(0).alias("_kind"), F.col("_code"),
-        F.lit(None).cast("int").alias("_tag"), F.lit(None).cast("long").alias("_ord"),
-        F.lit(None).cast("int").alias("scode"),
-    )
-    lookups = pairs.filter("updatable").select(
-        *g, "sid", F.col("_probe_seq").alias("seq"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("int").alias("_code"), "_tag", "_ord", "scode",
-    )
-    u = events.unionByName(lookups)
-    u = u.withColumn("_o", F.col("seq") * 2 + F.col("_kind"))
-    u = with_chunk(u, "seq", chunk).repartition(*g, BUCKET)
-    u = running(
-        u, [*g, "sid"], "_o", [Running("_st", F.when(F.col("_kind") == 0, F.struct("_code")), "last")]
-    )
-    looked = u.filter(F.col("_kind") == 1).select(
-        *g,
-        F.col("seq").alias("_probe_seq"),
-        "sid",
-        "_tag",
-        "_ord",
-        F.coalesce(F.col("_st._code"), F.col("scode")).alias("_c"),
+    # Each child's status code at the start of each chunk that has a lookup for it.
+    last_per_chunk = events.transform(lambda e: with_chunk(e, "seq", chunk)).groupBy(*g, "sid", BUCKET).agg(
+        F.max_by("_code", "seq").alias("_last"), F.lit(1).alias("_k")
     )
-    fixed = pairs.filter(~F.col("updatable")).select(
-        *g, "_probe_seq", "sid", "_tag", "_ord", F.col("scode").alias("_c")
+    wanted = u.filter(F.col("_kind") == 1).select(*g, "sid", BUCKET).distinct().select(
+        "*", F.lit(None).cast("int").alias("_last"), F.lit(0).alias("_k")
     )
-    allc = looked.unionByName(fixed)
-    arrays = allc.groupBy(*g, "_probe_seq").agg(
-        F.array_sort(F.collect_list(F.struct("_tag", "_ord", "sid", "_c"))).alias("_kids")
+    start = last_per_chunk.unionByName(wanted).select(
+        *g, "sid", BUCKET, "_k",
+        F.last("_last", ignorenulls=True)
+        .over(Window.partitionBy(*g, "sid").orderBy(BUCKET, "_k").rowsBetween(Window.unboundedPreceding, 0))
+        .alias("_start"),
+    ).filter(F.col("_k") == 0).drop("_k")
+
+    w = Window.partitionBy(*g, "sid", BUCKET).orderBy("seq", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    u = u.select("*", F.last(F.when(F.col("_kind") == 0, F.col("_code")), ignorenulls=True).over(w).alias("_in"))
+    looked = u.filter(F.col("_kind") > 0).join(start, [*g, "sid", BUCKET], "left")
+    looked = looked.select(
+        "*",
+        F.when(F.col("_kind") == 2, F.col("scode"))
+        .otherwise(F.coalesce(F.col("_in"), F.col("_start"), F.col("scode")))
+        .alias("_c"),
     )
-    arrays = arrays.select(
+    arrays = looked.groupBy(*g, BUCKET, "_probe_seq").agg(
+        F.array_sort(F.collect_list(F.struct("_tag", "_ord", "sid", "_c"))).alias("_kids"),
+        *[F.first(c).alias(c) for c in carry],
+    )
+    return arrays.select(
         *g,
         "_probe_seq",
+        *carry,
         F.transform(
             "_kids",
             lambda k: F.struct(k["sid"].alias("subcomponent_id"), code_status(k["_c"]).alias("status")),
@@ -283,10 +345,6 @@ def states_at(annot: DataFrame, probes: DataFrame, group_cols: list[str], seeds:
         .cast(f"array<{_CHILD_OUT}>")
         .alias("subcomponents"),
     )
-    # A probe whose group has no children at all (empty seed, no new ids) keeps an empty list.
-    return probes.join(arrays, [*g, "_probe_seq"], "left").withColumn(
-        "subcomponents", F.coalesce(F.col("subcomponents"), F.array().cast(f"array<{_CHILD_OUT}>"))
-    )
 
 
 def final_states(annot: DataFrame, group_cols: list[str], seeds: Seeds) -> DataFrame:

@@ -52,6 +52,7 @@ def running(
     *,
     chunk_col: str = BUCKET,
     inclusive: bool = True,
+    repartition: bool = True,
 ) -> DataFrame:
     """Add running aggregates over the rows of the same ``keys`` in ``order_col`` order.
 
@@ -60,7 +61,13 @@ def running(
     carry ``chunk_col`` (see :func:`with_chunk`), derived from the order column so
     that chunk order agrees with row order.  ``order_col`` must be unique within
     ``keys``.
+
+    With ``repartition`` the input is first hash-partitioned by
+    ``(keys, chunk)``: both the row pass and the chunk totals then read the same
+    shuffle output, so the input is computed once.
     """
+    if repartition:
+        df = df.repartition(*keys, chunk_col)
     frame_end = Window.currentRow if inclusive else -1
     w_in = (
         Window.partitionBy(*keys, chunk_col)

@@ -13,14 +13,19 @@ from pulsefold.functions.codec import component_json
 from pulsefold.operators.fold import Seeds, annotate, default_seeds, final_states, states_at, with_parent
 from pulsefold.operators.scan import DEFAULT_CHUNK_SIZE, Running, running, with_chunk
 from pulsefold.plans.ingest import decode_reports
+from pulsefold.session import materialize
 
 KEY = ["component_id"]
 HISTORY_COLUMNS = ["component_id", "seq", "ts", "component_status", "subcomponents"]
 
 
 def keyed_reports(spark: SparkSession, base: str) -> DataFrame:
-    """Valid reports with a non-null key: the input of every fold."""
-    return decode_reports(spark, base).filter(F.col("component_id").isNotNull())
+    """Valid reports with a non-null key: the input of every fold.
+
+    Materialized once: the fold reads its input from several branches, and
+    decoding the payloads is the most expensive step.
+    """
+    return materialize(decode_reports(spark, base).filter(F.col("component_id").isNotNull()))
 
 
 def health_of(reports: DataFrame, seeds: Seeds | None = None) -> DataFrame:

@@ -28,7 +28,20 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", options: di
     reader = spark.read
     if fmt == "kafka":
         return reader.format("kafka").options(**(options or {})).load().select(*TOPIC_SCHEMA.names)
-    return reader.format(fmt).schema(TOPIC_SCHEMA).options(**(options or {})).load(path)
+    return with_parallelism_floor(reader.format(fmt).schema(TOPIC_SCHEMA).options(**(options or {})).load(path))
+
+
+def with_parallelism_floor(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores.
+
+    Parsing payloads is CPU-bound; a dump stored as one or two row groups would
+    otherwise be parsed by one or two tasks.  Large inputs have many splits and
+    are returned unchanged (no extra shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_topic(
