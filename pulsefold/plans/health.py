@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsefold.functions.status import any_status
+
 from pulsefold.functions.codec import component_json
 from pulsefold.operators.fold import Seeds, annotate, default_seeds, final_states, states_at, with_parent
 from pulsefold.operators.scan import DEFAULT_CHUNK_SIZE, Running, running, with_chunk
@@ -109,7 +111,7 @@ def held_status_components(spark: SparkSession, base: str, chunk_size: int = DEF
     h = component_health(spark, base, chunk_size)
     kids = F.col("subcomponents")
     return h.filter(
-        ~F.exists(kids, lambda c: c["status"].isin("KO", "UNKNOWN"))
+        ~any_status(kids, "KO") & ~any_status(kids, "UNKNOWN")
         & F.exists(kids, lambda c: c["status"].isNull())
     ).select(
         "component_id",

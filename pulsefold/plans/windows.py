@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsefold.functions.status import any_status
+
 from pulsefold.operators.fold import annotate, default_seeds, final_states, states_at, with_parent
 from pulsefold.operators.scan import DEFAULT_CHUNK_SIZE, Running, running, with_chunk
 from pulsefold.plans.health import keyed_reports
@@ -119,7 +121,7 @@ def held_status_windows(spark: SparkSession, base: str, chunk_size: int = DEFAUL
     """Windows whose final parent is held because null child statuses leave it undecided."""
     kids = F.col("subcomponents")
     return windowed_health(spark, base, chunk_size).filter(
-        ~F.exists(kids, lambda c: c["status"].isin("KO", "UNKNOWN")) & F.exists(kids, lambda c: c["status"].isNull())
+        ~any_status(kids, "KO") & ~any_status(kids, "UNKNOWN") & F.exists(kids, lambda c: c["status"].isNull())
     ).select("component_id", "window_start", "component_status")
 
 
