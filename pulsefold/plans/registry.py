@@ -157,3 +157,21 @@ def near_miss_child_ids(spark: SparkSession, base: str) -> DataFrame:
     return unexpected.join(seeded, ["component_id", "_loose"], "inner").select(
         "component_id", "subcomponent_id", "seeded_id", "n_reports"
     )
+
+
+# Reference SQL (DuckDB, over the registry registered as a view) for registry_issues.
+REGISTRY_ISSUES_SQL = r"""
+WITH e AS (
+    SELECT DISTINCT component_id, position, subcomponent_id FROM component_registry
+), f AS (
+    SELECT component_id, subcomponent_id, min(position) AS first_pos
+    FROM e WHERE subcomponent_id IS NOT NULL GROUP BY component_id, subcomponent_id
+), flagged AS (
+    SELECT e.component_id, e.position, e.subcomponent_id,
+           CASE WHEN e.subcomponent_id IS NULL THEN 'null_id'
+                WHEN f.first_pos < e.position THEN 'repeated_id'
+                WHEN regexp_matches(e.subcomponent_id, '^\s|\s$') THEN 'padded_id' END AS issue
+    FROM e LEFT JOIN f ON e.component_id = f.component_id AND e.subcomponent_id = f.subcomponent_id
+)
+SELECT component_id, position, subcomponent_id, issue FROM flagged WHERE issue IS NOT NULL
+"""

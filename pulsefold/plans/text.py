@@ -35,3 +35,13 @@ def uppercase_records(topic: DataFrame) -> DataFrame:
 def uppercase_text(spark: SparkSession, base: str) -> DataFrame:
     """Batch form of the upper-casing job over the whole text topic."""
     return distinct_records(uppercase_records(text_topic(spark, base)), seq_col="offset")
+
+
+# Reference SQL (DuckDB, over the text topic registered as a view) for text_encoding_errors.
+TEXT_ENCODING_ERRORS_SQL = """
+SELECT DISTINCT partition, "offset",
+       (key IS NOT NULL AND try(decode(key)) IS NULL) AS bad_key,
+       (value IS NOT NULL AND try(decode(value)) IS NULL) AS bad_value
+FROM text_log
+WHERE (key IS NOT NULL AND try(decode(key)) IS NULL) OR (value IS NOT NULL AND try(decode(value)) IS NULL)
+"""

@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulsefold.functions import steps
 from pulsefold.operators.generic import fold_by_key, map_records, scheduled_fold
@@ -25,7 +26,7 @@ from pulsefold.schema import COMPONENTS_DDL
 from pulsefold.sources.topics import distinct_records, to_records
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC normalization, vectorized over an Arrow batch."""
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
