@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pulsefold.functions.status import code_status, status_code
 from pulsefold.operators.scan import BUCKET, DEFAULT_CHUNK_SIZE, Running, running, with_chunk
 from pulsefold.schema import DEFAULT_CHILDREN, UNKNOWN
+from pulsefold.session import materialize
 
 CID = "subcomponent_id"
 
@@ -64,7 +65,13 @@ def default_seeds(children=DEFAULT_CHILDREN, status: str = UNKNOWN, chunk_size:
 
 
 def table_seeds(table: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> Seeds:
-    return Seeds(table.select("component_id", "component_status", "subcomponents"), chunk_size=chunk_size)
+    """Seeds from a component table, materialized once with their derived tables
+    (positions and per-seed counts), which many branches of a fold plan read."""
+    t = materialize(table.select("component_id", "component_status", "subcomponents"))
+    seeds = Seeds(t, chunk_size=chunk_size)
+    seeds.extra["positions"] = materialize(_seed_positions(t))
+    seeds.extra["summary"] = materialize(_seed_summary(seeds))
+    return seeds
 
 
 def _lit_children(seeds: Seeds) -> Column:
@@ -90,7 +97,12 @@ def seed_positions(seeds: Seeds) -> DataFrame:
 
     Only the first position of a non-null id is updated by reports.
     """
-    t = seeds.table
+    if "positions" in seeds.extra:
+        return seeds.extra["positions"]
+    return _seed_positions(seeds.table)
+
+
+def _seed_positions(t: DataFrame) -> DataFrame:
     exploded = t.select("component_id", F.posexplode("subcomponents").alias("pos", "child")).select(
         "component_id",
         "pos",
@@ -143,7 +155,7 @@ def annotate(reports: DataFrame, group_cols: list[str], seeds: Seeds) -> DataFra
         match = F.filter(lit, lambda c: c["updatable"] & (c["sid"] == F.col(CID)))
         hit = F.get(match, 0)
         n = len(seeds.children)
-        return r.select(
+        return materialize(r.select(
             "*",
             hit["pos"].alias("_slot"),
             hit["scode"].alias("_init"),
@@ -151,12 +163,12 @@ def annotate(reports: DataFrame, group_cols: list[str], seeds: Seeds) -> DataFra
             F.lit(n if seeds.status == "UNKNOWN" else 0).alias("_s_unk"),
             F.lit(n if seeds.status is None else 0).alias("_s_null"),
             F.lit(seeds.status).cast("string").alias("_s_parent"),
-        )
+        ))
     pos = seed_positions(seeds).filter("updatable").select(
         "component_id", F.col("sid").alias(CID), F.col("pos").alias("_slot"), F.col("scode").alias("_init")
     )
-    summary = _seed_summary(seeds)
-    return r.join(summary, "component_id", "inner").join(pos, ["component_id", CID], "left")
+    summary = seeds.extra.get("summary") or _seed_summary(seeds)
+    return materialize(r.join(summary, "component_id", "inner").join(pos, ["component_id", CID], "left"))
 
 
 def _chunk_table(a: DataFrame, g: list[str]) -> DataFrame:
