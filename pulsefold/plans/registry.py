@@ -21,8 +21,10 @@ KEY = ["component_id"]
 
 def registry_entries(spark: SparkSession, base: str) -> DataFrame:
     """Distinct (component_id, position) entries; exported copies count once."""
-    return read_registry(spark, table_path(base, "component_registry")).dropDuplicates(
-        ["component_id", "position"]
+    return (
+        read_registry(spark, table_path(base, "component_registry"))
+        .select("component_id", "position", "subcomponent_id")
+        .dropDuplicates(["component_id", "position"])
     )
 
 

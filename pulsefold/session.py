@@ -55,13 +55,20 @@ def local_session(master: str = "local[8]", shuffle_partitions: int = 8, extra:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs, from ``spark.checkpoint.dir``.
 
-    The cluster names this folder; a job never invents a machine-local one.
+    On a cluster the folder must be named by that setting (a machine-local
+    folder would not survive a lost executor).  A local-mode session without
+    it gets a fresh folder of its own, recorded in the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="pulsefold-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -394,3 +394,35 @@ def test_text_topic(spark, base):
         if r["value"] is not None:
             assert r["value"] == r["value"].upper() or r["value"].upper() != r["value"]
             assert all(not ("a" <= ch <= "z") for ch in r["value"])
+
+
+def test_redelivered_records(spark, base):
+    raw = ingest.report_topic(spark, base).collect()
+    groups = defaultdict(set)
+    for r in raw:
+        k = None if r["key"] is None else bytes(r["key"])
+        v = None if r["value"] is None else bytes(r["value"])
+        groups[(r["partition"], k, v, r["timestamp"])].add(r["offset"])
+    expect = {(p, min(o)): (None if k is None else k.decode("utf-8", "replace"), len(o))
+              for (p, k, v, t), o in groups.items() if len(o) >= 2}
+    got = {(r["partition"], r["first_seq"]): (r["key"], r["n_copies"]) for r in ingest.redelivered_records(spark, base).collect()}
+    assert got == expect
+
+
+def test_near_miss_child_ids(spark, base, keyed, seeds):
+    counts = defaultdict(int)
+    for r in keyed:
+        counts[(r["component_id"], r["subcomponent_id"])] += 1
+    expect = set()
+    for (k, sid), n in counts.items():
+        if k not in seeds:
+            continue
+        seeded = {s for s, _ in seeds[k][1] if s is not None}
+        if sid in seeded:
+            continue
+        for s in seeded:
+            if sid.strip().lower() == s.strip().lower():
+                expect.add((k, sid, s, n))
+    got = {(r["component_id"], r["subcomponent_id"], r["seeded_id"], r["n_reports"])
+           for r in registry.near_miss_child_ids(spark, base).collect()}
+    assert got == expect
