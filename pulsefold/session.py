@@ -67,8 +67,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
         import tempfile
 
+        existing = spark.sparkContext.getCheckpointDir()
+        if existing:
+            return existing.rstrip("/")
         root = tempfile.mkdtemp(prefix="pulsefold-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
