@@ -299,15 +299,28 @@ def states_at(annot: DataFrame, probes: DataFrame, group_cols: list[str], seeds:
     chunk = seeds.chunk_size
     p = probes
 
+    # Pair each probe with its group's children.  The join runs on
+    # (group, chunk) against a small grid of children per chunk, so a hot
+    # group's probes spread over many tasks.
+    p = p.withColumn("_pc", F.floor(F.col("_probe_seq") / F.lit(chunk)).cast("long"))
+    chunks_of = p.select(*g, "_pc").distinct()
     new_children = (
         annot.filter(F.col("_slot").isNull()).groupBy(*g, CID).agg(F.min("seq").alias("_first_seq"))
     )
-    pairs_new = p.join(new_children, g, "inner").filter(F.col("_first_seq") <= F.col("_probe_seq")).select(
+    grid_new = chunks_of.join(new_children, g, "inner").filter(
+        F.col("_first_seq") < (F.col("_pc") + 1) * F.lit(chunk)
+    )
+    pairs_new = p.join(grid_new, [*g, "_pc"], "inner").filter(F.col("_first_seq") <= F.col("_probe_seq")).select(
         *g, "_probe_seq", *carry,
         F.col(CID).alias("sid"), F.lit(1).alias("_tag"), F.col("_first_seq").alias("_ord"),
         F.lit(None).cast("int").alias("scode"), F.lit(True).alias("updatable"),
     )
-    pairs_seed = _seed_pairs(p, seeds).select(
+    if seeds.is_default:
+        seeded = _seed_pairs(p, seeds)
+    else:
+        grid_seed = chunks_of.join(seed_positions(seeds), "component_id", "inner")
+        seeded = p.join(grid_seed, [*g, "_pc"], "inner")
+    pairs_seed = seeded.select(
         *g, "_probe_seq", *carry,
         "sid", F.lit(0).alias("_tag"), F.col("pos").cast("long").alias("_ord"), "scode", "updatable",
     )

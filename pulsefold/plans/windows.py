@@ -28,6 +28,11 @@ def window_start(ts: Column, seconds: int = WINDOW_SECONDS) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(step)).cast("long") * F.lit(step))
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
 def with_window(reports: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     return reports.withColumn("window_start", window_start(F.col("ts"), seconds))
 
@@ -112,7 +117,7 @@ def windowed_status_counts(spark: SparkSession, base: str, chunk_size: int = DEF
     """Component windows by final status per UTC day of the window start."""
     return (
         windowed_health(spark, base, chunk_size)
-        .groupBy(F.to_date("window_start").alias("day"), "component_status")
+        .groupBy(utc_day(F.col("window_start")).alias("day"), "component_status")
         .agg(F.count(F.lit(1)).alias("n_windows"))
     )
 
