@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.status import code_status, status_code
-from pulsefold.operators.scan import BUCKET, DEFAULT_CHUNK_SIZE, Running, running, with_chunk
+from pulsefold.operators.scan import BUCKET, DEFAULT_CHUNK_SIZE, with_chunk
 from pulsefold.schema import DEFAULT_CHILDREN, UNKNOWN
 from pulsefold.session import materialize
 
@@ -393,22 +393,24 @@ def final_states(annot: DataFrame, group_cols: list[str], seeds: Seeds) -> DataF
             *g, F.col("_sp.pos").alias("pos"), F.col("_sp.sid").alias("sid"),
             F.col("_sp.scode").alias("scode"), F.col("_sp.updatable").alias("updatable"),
         )
-        parent0 = groups.select(*g, F.lit(seeds.status).cast("string").alias("_s_parent"))
     else:
         seedrows = seed_positions(seeds)
         parent0 = seeds.table.select("component_id", F.col("component_status").alias("_s_parent"))
-    reported = per_child.select(*g, F.col(CID).alias("sid"), "_c", "_first_seq", "_slot")
+    reported = per_child.select(*g, F.col(CID).alias("sid"), "_c", "_first_seq", "_slot", "_last_seq")
     seeded_kids = seedrows.join(
         reported.filter(F.col("_slot").isNotNull()).drop("_slot", "_first_seq"), [*g, "sid"], "left"
     ).select(
         *g, F.lit(0).alias("_tag"), F.col("pos").cast("long").alias("_ord"), "sid",
         F.when(F.col("updatable"), F.coalesce(F.col("_c"), F.col("scode"))).otherwise(F.col("scode")).alias("_c"),
+        "_last_seq",
     )
     new_kids = reported.filter(F.col("_slot").isNull()).select(
-        *g, F.lit(1).alias("_tag"), F.col("_first_seq").alias("_ord"), "sid", "_c"
+        *g, F.lit(1).alias("_tag"), F.col("_first_seq").alias("_ord"), "sid", "_c", "_last_seq"
     )
+    # One aggregate gives the ordered child list and whether the group had reports.
     kids = seeded_kids.unionByName(new_kids).groupBy(*g).agg(
-        F.array_sort(F.collect_list(F.struct("_tag", "_ord", "sid", "_c"))).alias("_kids")
+        F.array_sort(F.collect_list(F.struct("_tag", "_ord", "sid", "_c"))).alias("_kids"),
+        F.max("_last_seq").alias("_last_seq"),
     )
     kids = kids.select(
         *g,
@@ -420,12 +422,13 @@ def final_states(annot: DataFrame, group_cols: list[str], seeds: Seeds) -> DataF
         .when(F.exists("_kids", lambda k: k["_c"] == 2), F.lit("UNKNOWN"))
         .when(F.forall("_kids", lambda k: k["_c"] == 0), F.lit("OK"))
         .alias("_verdict"),
+        "_last_seq",
     )
-    has_reports = per_child.groupBy(*g).agg(F.max("_last_seq").alias("_last_seq"))
-    state = (
-        parent0.join(kids, g, "left")
-        .join(has_reports, g, "left")
-    )
+    if seeds.is_default:
+        # Every group has reports, hence children: no seed table to join.
+        state = kids.withColumn("_s_parent", F.lit(seeds.status).cast("string"))
+    else:
+        state = parent0.join(kids, g, "left")
     # Groups whose final rollup is undecided keep their last decided parent.
     held_groups = state.filter(F.col("_verdict").isNull() & F.col("_last_seq").isNotNull()).select(*g)
     held = (

@@ -32,7 +32,6 @@ OUTPUT_DDL = (
     "window_start timestamp, snapshot_ts timestamp, subcomponent_id string, status string, "
     "ts timestamp, seq long, partition int, key string, value string, reason string"
 )
-OUTPUT_COLUMNS = [f.split(" ")[0] for f in OUTPUT_DDL.split(", ") if f and not f.startswith("array")]
 
 
 def _row(kind: str, **cols) -> dict:
@@ -229,12 +228,24 @@ class WindowedHealthProcessor(StatefulProcessor):
             cols = steps.to_columns(cid, state)
             out.append(_row("update", **cols, seq=state["last_seq"], partition=key[0],
                             window_start=pd.Timestamp(start_us, unit="us", tz="UTC")))
-        # Windows that ended before stream time minus the bound can never change again.
-        if meta["stream_us"] is not None:
+        # Windows that ended before stream time minus the bound can never change
+        # again.  The earliest window start in state is tracked, so the state is
+        # only scanned when some window is due for removal.
+        for wkey in touched:
+            start_us = json.loads(wkey)[1]
+            if meta.get("min_start") is None or start_us < meta["min_start"]:
+                meta["min_start"] = start_us
+        if meta["stream_us"] is not None and meta.get("min_start") is not None:
             horizon = meta["stream_us"] - self.lateness_ms * 1000
-            for (wkey,) in list(self.windows.keys()):
-                if json.loads(wkey)[1] + self.window_ms * 1000 <= horizon:
-                    self.windows.removeKey((wkey,))
+            if meta["min_start"] + self.window_ms * 1000 <= horizon:
+                remaining = None
+                for (wkey,) in list(self.windows.keys()):
+                    start_us = json.loads(wkey)[1]
+                    if start_us + self.window_ms * 1000 <= horizon:
+                        self.windows.removeKey((wkey,))
+                    elif remaining is None or start_us < remaining:
+                        remaining = start_us
+                meta["min_start"] = remaining
         self.meta.update((json.dumps(meta),))
         if out:
             yield _frame(out)

@@ -1,6 +1,5 @@
 """The general operators with caller functions reproduce the dedicated plans."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 

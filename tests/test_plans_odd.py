@@ -390,10 +390,11 @@ def test_text_topic(spark, base):
     assert got == bad
     up = text.uppercase_text(spark, base).collect()
     assert len(up) == len({(r["partition"], r["offset"]) for r in raw})
+    values = {(r["partition"], r["offset"]): r["value"] for r in raw}
     for r in up:
-        if r["value"] is not None:
-            assert r["value"] == r["value"].upper() or r["value"].upper() != r["value"]
-            assert all(not ("a" <= ch <= "z") for ch in r["value"])
+        v = values[(r["partition"], r["offset"])]
+        expect = None if v is None else bytes(v).decode("utf-8", "replace").upper()
+        assert r["value"] == expect
 
 
 def test_redelivered_records(spark, base):
