@@ -11,7 +11,8 @@ a seed (a parent status and an ordered child list) and applies each report
   its previous status.
 
 Instead of running that loop, the engine derives every quantity from
-order-independent aggregates plus chunked prefix scans (``scan.running``):
+order-independent aggregates plus chunked prefix scans (windows per group and
+offset chunk, combined across chunks through small per-chunk tables):
 
 * a child's status after a report is its last report so far (or its seed);
 * the child list is the seed followed by new ids in order of first arrival;

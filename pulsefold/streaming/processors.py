@@ -74,94 +74,128 @@ class _Seen:
         self.state.update((json.dumps(seen),))
 
 
-class ComponentHealthProcessor(StatefulProcessor):
-    """All-time health per component (the grouping key).
-
-    ``seeded=True``: only components with an initial state fold reports; reports
-    of other components are emitted as ``unseeded``.  Otherwise a new component
-    starts from the default children.  With ``interval_ms``, every component is
-    published as a ``snapshot`` on a repeating wall-clock timer, changed or not.
-    After each micro-batch a changed component is emitted as ``state``, the
-    row an upsert table keeps.  Rows with a ``reject_reason`` pass through as
-    ``reject``.
+class ScheduledFoldProcessor(StatefulProcessor):
+    """Seeded per-key fold of any key, value and state types, with optional
+    publishing of every key's state on a repeating wall-clock timer.
+
+    ``step(key, state, row)`` folds one record (a dict of its columns) into the
+    state; ``publish(key, state)`` gives the output columns of a state row;
+    ``seed_state(seed_row)`` builds a seeded key's state.  The state is kept as
+    JSON text, so it may be any JSON-serializable value.
+
+    With ``default_state`` unset only seeded keys fold; records of other keys
+    are emitted as ``unseeded``.  With it, a new key starts from
+    ``default_state()``.  After each micro-batch a changed key is emitted as
+    ``state``; with ``interval_ms`` every key is emitted as ``snapshot`` at each
+    tick, changed or not.  Records with a ``reject_reason`` pass through as
+    ``reject``; records with a null key are skipped (or ``unseeded``).
     """
 
-    def __init__(self, seeded: bool, interval_ms: int | None = None, skip_null_key: bool = True):
-        self.seeded = seeded
+    def __init__(self, step, publish, columns: list[str], seed_state=None, default_state=None,
+                 interval_ms: int | None = None):
+        self.step = step
+        self.publish = publish
+        self.columns = columns
+        self.seed_state = seed_state
+        self.default_state = default_state
         self.interval_ms = interval_ms
-        self.skip_null_key = skip_null_key
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.component = handle.getValueState("component", STATE_TEXT)
+        self.state = handle.getValueState("state", STATE_TEXT)
         self.seen = _Seen(handle)
 
+    def _out(self, kind: str, **cols) -> dict:
+        row = {c: None for c in self.columns}
+        row.update({k: v for k, v in cols.items() if k in row})
+        row["kind"] = kind
+        return row
+
     def _load(self):
-        return json.loads(self.component.get()[0]) if self.component.exists() else None
+        return json.loads(self.state.get()[0]) if self.state.exists() else None
 
     def _arm(self, timer_values) -> None:
         if self.interval_ms:
             self.handle.registerTimer(timer_values.getCurrentProcessingTimeInMs() + self.interval_ms)
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
-        row = initialState.iloc[-1]
-        subs = row["subcomponents"]
-        state = steps.from_row(_none(row["component_status"]), list(subs) if subs is not None else [])
-        self.component.update((json.dumps(state),))
+        row = {c: _none(v) for c, v in initialState.iloc[-1].items()}
+        self.state.update((json.dumps(self.seed_state(row)),))
         self._arm(timerValues)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        cid = key[0]
+        k = key[0]
         pdf = _sorted(rows)
+        cols = list(pdf.columns)
         seen = self.seen.load()
         state = self._load()
         had_state = state is not None
         changed = False
         out = []
-        for r in pdf.itertuples(index=False):
-            p, seq = str(int(r.partition)), int(r.seq)
+        for values in pdf.itertuples(index=False, name=None):
+            r = {c: _none(v) for c, v in zip(cols, values)}
+            p, seq = str(int(r["partition"])), int(r["seq"])
             if seq <= seen.get(p, -1):
                 continue
             seen[p] = seq
-            if _none(r.reject_reason) is not None:
-                out.append(_row("reject", partition=int(r.partition), seq=seq, key=_none(r.key),
-                                value=_none(r.value), reason=r.reject_reason))
-                continue
-            if cid is None and self.skip_null_key:
-                if self.seeded:
-                    out.append(_row("unseeded", component_id=None, subcomponent_id=_none(r.subcomponent_id),
-                                    status=_none(r.status), ts=r.ts, seq=seq, partition=int(r.partition)))
+            if r.get("reject_reason") is not None:
+                out.append(self._out("reject", **r, reason=r["reject_reason"]))
                 continue
-            if state is None:
-                if self.seeded:
-                    out.append(_row("unseeded", component_id=cid, subcomponent_id=_none(r.subcomponent_id),
-                                    status=_none(r.status), ts=r.ts, seq=seq, partition=int(r.partition)))
+            if state is None or k is None:
+                if self.default_state is None or k is None:
+                    if self.default_state is None:
+                        out.append(self._out("unseeded", **r))
                     continue
-                state = steps.new_component()
-            steps.apply_report(state, _none(r.subcomponent_id), _none(r.status))
+                state = self.default_state()
+            state = self.step(k, state, r)
             changed = True
         self.seen.save(seen)
         if changed:
-            self.component.update((json.dumps(state),))
-            cols = steps.to_columns(cid, state)
-            out.append(_row("state", **cols, seq=int(pdf["seq"].max())))
-        if not had_state and state is not None and self.interval_ms and not self.seeded:
+            self.state.update((json.dumps(state),))
+            out.append(self._out("state", **self.publish(k, state), seq=int(pdf["seq"].max())))
+        if not had_state and state is not None and self.interval_ms and self.default_state is not None:
             self._arm(timerValues)
         if out:
-            yield _frame(out)
+            yield pd.DataFrame(out, columns=self.columns)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         state = self._load()
         self._arm(timerValues)
         if state is not None:
-            cols = steps.to_columns(key[0], state)
             ts = pd.Timestamp(expiredTimerInfo.getExpiryTimeInMs(), unit="ms", tz="UTC")
-            yield _frame([_row("snapshot", **cols, snapshot_ts=ts)])
+            yield pd.DataFrame([self._out("snapshot", **self.publish(key[0], state), snapshot_ts=ts)],
+                               columns=self.columns)
 
     def close(self) -> None:
         pass
 
 
+OUTPUT_NAMES = ["kind", "component_id", "component_status", "subcomponents", "window_start", "snapshot_ts",
+                "subcomponent_id", "status", "ts", "seq", "partition", "key", "value", "reason"]
+
+
+def _health_step(key, state, row):
+    return steps.apply_report(state, row.get("subcomponent_id"), row.get("status"))
+
+
+def _health_seed(row):
+    subs = row.get("subcomponents")
+    return steps.from_row(row.get("component_status"), list(subs) if subs is not None else [])
+
+
+def component_health_processor(seeded: bool, interval_ms: int | None = None) -> ScheduledFoldProcessor:
+    """All-time component health: seeded (snapshot jobs) or starting new
+    components from the default children (running health)."""
+    return ScheduledFoldProcessor(
+        _health_step,
+        steps.to_columns,
+        OUTPUT_NAMES,
+        seed_state=_health_seed,
+        default_state=None if seeded else steps.new_component,
+        interval_ms=interval_ms,
+    )
+
+
 class WindowedHealthProcessor(StatefulProcessor):
     """Health per component and tumbling window, keyed by topic partition.
 

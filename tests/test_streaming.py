@@ -106,3 +106,41 @@ def test_report_ingest_exactly_once(spark, small_dir, topic_dir):
     assert len(clean) == len(set(clean)) and len(quarantine) == len(set(quarantine))
     assert set(clean) == {(r["partition"], r["seq"]) for r in ingest.decode_reports(spark, small_dir).collect()}
     assert set(quarantine) == {(r["partition"], r["seq"]) for r in ingest.report_rejects(spark, small_dir).collect()}
+
+
+def test_generic_scheduled_fold_stream(spark, small_dir, topic_dir):
+    """A caller's fold (report count and last status per registered component),
+    seeded from the registry, published on a timer."""
+    from pulsefold.streaming.processors import ScheduledFoldProcessor
+
+    def step(key, state, row):
+        return {"n": state["n"] + 1, "last": row["status"]}
+
+    def publish(key, state):
+        return {"component_id": key, "n": state["n"], "last_status": state["last"]}
+
+    cols = ["kind", "component_id", "n", "last_status", "snapshot_ts", "seq", "partition",
+            "subcomponent_id", "status", "ts", "key", "value", "reason"]
+    ddl = ("kind string, component_id string, n long, last_status string, snapshot_ts timestamp, seq long, "
+           "partition int, subcomponent_id string, status string, ts timestamp, key string, value string, reason string")
+    processor = ScheduledFoldProcessor(step, publish, cols, seed_state=lambda row: {"n": 0, "last": None},
+                                       interval_ms=2000)
+    seeds = registry.seed_components(spark, small_dir).select("component_id")
+    stream = jobs.decoded_stream(spark, topic_dir, max_files_per_trigger=1)
+    folder = tempfile.mkdtemp(prefix="job-")
+    q = jobs.start_scheduled_fold_job(stream, "component_id", processor, ddl, f"{folder}/out", f"{folder}/ckpt",
+                                      seeds=seeds)
+    try:
+        jobs.await_caught_up(q, 600)
+        q.awaitTermination(4)
+    finally:
+        q.stop()
+    state = jobs.read_table(spark, f"{folder}/out", "state")
+    last = {r["component_id"]: (r["n"], r["last_status"]) for r in state.groupBy("component_id").agg(
+        F.max_by(F.struct("n", "last_status"), F.struct("batch_id", "seq")).alias("s")).select("component_id", "s.*").collect()}
+    keyed = health.keyed_reports(spark, small_dir).join(seeds, "component_id", "left_semi")
+    expect = {r["component_id"]: (r["n"], r["last"]) for r in keyed.groupBy("component_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max_by("status", "seq").alias("last")).collect()}
+    assert last == expect
+    snaps = jobs.read_table(spark, f"{folder}/out", "snapshot")
+    assert snaps.select("component_id").distinct().count() == seeds.count()
