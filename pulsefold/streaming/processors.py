@@ -79,7 +79,8 @@ class ScheduledFoldProcessor(StatefulProcessor):
     publishing of every key's state on a repeating wall-clock timer.
 
     ``step(key, state, row)`` folds one record (a dict of its columns) into the
-    state; ``publish(key, state)`` gives the output columns of a state row;
+    state; ``publish(key, state)`` gives the output columns of a state row
+    (a dict), or reshapes, drops or multiplies it (a list of dicts, or None);
     ``seed_state(seed_row)`` builds a seeded key's state.  The state is kept as
     JSON text, so it may be any JSON-serializable value.
 
@@ -111,6 +112,14 @@ class ScheduledFoldProcessor(StatefulProcessor):
         row["kind"] = kind
         return row
 
+    def _published(self, kind: str, key, state, **extra) -> list[dict]:
+        shaped = self.publish(key, state)
+        if shaped is None:
+            return []
+        if isinstance(shaped, dict):
+            shaped = [shaped]
+        return [self._out(kind, **{**cols, **extra}) for cols in shaped]
+
     def _load(self):
         return json.loads(self.state.get()[0]) if self.state.exists() else None
 
@@ -152,7 +161,7 @@ class ScheduledFoldProcessor(StatefulProcessor):
         self.seen.save(seen)
         if changed:
             self.state.update((json.dumps(state),))
-            out.append(self._out("state", **self.publish(k, state), seq=int(pdf["seq"].max())))
+            out.extend(self._published("state", k, state, seq=int(pdf["seq"].max())))
         if not had_state and state is not None and self.interval_ms and self.default_state is not None:
             self._arm(timerValues)
         if out:
@@ -163,8 +172,9 @@ class ScheduledFoldProcessor(StatefulProcessor):
         self._arm(timerValues)
         if state is not None:
             ts = pd.Timestamp(expiredTimerInfo.getExpiryTimeInMs(), unit="ms", tz="UTC")
-            yield pd.DataFrame([self._out("snapshot", **self.publish(key[0], state), snapshot_ts=ts)],
-                               columns=self.columns)
+            rows = self._published("snapshot", key[0], state, snapshot_ts=ts)
+            if rows:
+                yield pd.DataFrame(rows, columns=self.columns)
 
     def close(self) -> None:
         pass
