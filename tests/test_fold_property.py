@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pulsefold.operators.fold import table_seeds
 from pulsefold.plans.health import health_of, history_of
 from pulsefold.plans.windows import health_per_window
-from reference_fold import fold, rows_to_state
+from sequential_fold import fold, rows_to_state
 
 SCHEMA = "component_id string, subcomponent_id string, status string, ts timestamp, seq bigint, partition int"
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)

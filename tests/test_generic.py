@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.operators.generic import map_records
 from pulsefold.plans import snapshots, userfolds, windows
-from reference_fold import rows_to_state
+from sequential_fold import rows_to_state
 
 
 def test_fold_by_key_equals_windowed_health(spark, odd_dir):

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from pulsefold.plans import archive, health, ingest, registry, snapshots, text, windows
-from reference_fold import fold, rows_to_state
+from sequential_fold import fold, rows_to_state
 
 US = 1_000_000
 CHUNK = 5000  # small chunks, so hot keys span several of them

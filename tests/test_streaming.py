@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.plans import health, ingest, registry, windows
 from pulsefold.streaming import jobs
-from reference_fold import rows_to_state
+from sequential_fold import rows_to_state
 
 
 @pytest.fixture(scope="module")
