@@ -329,17 +329,21 @@ def states_at(annot: DataFrame, probes: DataFrame, group_cols: list[str], seeds:
         "*", F.col("_probe_seq").alias("seq"), F.when(F.col("updatable"), 1).otherwise(2).alias("_kind"),
         F.lit(None).cast("int").alias("_code"),
     )
-    events = annot.select(*g, F.col(CID).alias("sid"), "seq", F.lit(0).alias("_kind"), "_code")
-    u = with_chunk(events.unionByName(pairs, allowMissingColumns=True), "seq", chunk)
-    u = u.repartition(*g, BUCKET)
+    events = with_chunk(
+        annot.select(*g, F.col(CID).alias("sid"), "seq", F.lit(0).alias("_kind"), "_code"), "seq", chunk
+    )
+    pairs = with_chunk(pairs, "seq", chunk)
+    lookup_keys = pairs.filter(F.col("_kind") == 1).select(*g, "sid", BUCKET).distinct()
+    # Only reports of a (group, child, chunk) that some probe looks up enter the
+    # as-of window; a handful of probes (one per tick or key) then reads little.
+    needed = events.join(lookup_keys, [*g, "sid", BUCKET], "left_semi")
+    u = needed.unionByName(pairs, allowMissingColumns=True).repartition(*g, BUCKET)
 
     # Each child's status code at the start of each chunk that has a lookup for it.
-    last_per_chunk = events.transform(lambda e: with_chunk(e, "seq", chunk)).groupBy(*g, "sid", BUCKET).agg(
+    last_per_chunk = events.groupBy(*g, "sid", BUCKET).agg(
         F.max_by("_code", "seq").alias("_last"), F.lit(1).alias("_k")
     )
-    wanted = u.filter(F.col("_kind") == 1).select(*g, "sid", BUCKET).distinct().select(
-        "*", F.lit(None).cast("int").alias("_last"), F.lit(0).alias("_k")
-    )
+    wanted = lookup_keys.select("*", F.lit(None).cast("int").alias("_last"), F.lit(0).alias("_k"))
     start = last_per_chunk.unionByName(wanted).select(
         *g, "sid", BUCKET, "_k",
         F.last("_last", ignorenulls=True)
