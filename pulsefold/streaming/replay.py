@@ -11,7 +11,6 @@ import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulsefold.plans.archive import latest_archived_state
 from pulsefold.plans.registry import seed_components
