@@ -427,3 +427,29 @@ def test_near_miss_child_ids(spark, base, keyed, seeds):
     got = {(r["component_id"], r["subcomponent_id"], r["seeded_id"], r["n_reports"])
            for r in registry.near_miss_child_ids(spark, base).collect()}
     assert got == expect
+
+
+def test_merged_snapshot_output(spark, base, keyed):
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    s_us = int(start.timestamp() * US)
+    c1 = sorted((r for r in keyed if r["component_id"] == "component1"), key=lambda r: r["seq"])
+    expect = {}
+    for interval, children in ((60, ["subcomponent1", "subcomponent2"]),
+                               (10, ["subcomponent1", "subcomponent2", "subcomponent3"])):
+        seed = ("UNKNOWN", tuple((c, "UNKNOWN") for c in children))
+        _, hist = fold(c1, seeds={"component1": seed})
+        arr, timeline = None, []
+        for r in c1:
+            arr = r["ts"] if arr is None else max(arr, r["ts"])
+            timeline.append((micros(arr), hist[("component1", r["seq"])]))
+        n = 7 * 86400 // interval
+        i, st = 0, seed
+        for k in range(1, n + 1):
+            t = s_us + k * interval * US
+            while i < len(timeline) and timeline[i][0] < t:
+                st = timeline[i][1]
+                i += 1
+            expect[(interval, t, "component1")] = st
+    rows = snapshots.merged_snapshot_output(spark, base, chunk_size=CHUNK).collect()
+    got = {(r["interval_seconds"], micros(r["snapshot_ts"]), r["component_id"]): rows_to_state(r) for r in rows}
+    assert len(rows) == len(expect) and got == expect
