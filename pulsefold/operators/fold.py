@@ -239,8 +239,9 @@ def with_parent(annot: DataFrame, group_cols: list[str]) -> DataFrame:
     and ``component_status`` (the parent right after it: the last decided
     verdict so far, else the seed's parent)."""
     g = list(group_cols)
-    # One shuffle: every window and aggregate below is keyed by a superset of
-    # (group, chunk), and all branches read this same exchange.
+    # The reports are shuffled once: every row-level window and aggregate below
+    # is keyed by a superset of (group, chunk) and reads this same exchange.
+    # Only the chunk-level tables (one row per group, child and chunk) move again.
     a = annot.repartition(*g, BUCKET)
     chunks = _chunk_table(a, g)
     rows = _row_verdicts(a.join(chunks, [*g, BUCKET], "left"), g)
