@@ -92,6 +92,13 @@ def test_seeded_snapshot_job_equals_batch_and_ticks_idle_seeds(spark, small_dir,
     got = by_key(jobs.current_health(spark, out, seeds).collect(), ["component_id"])
     assert got == by_key(registry.seeded_health(spark, small_dir).collect(), ["component_id"])
     ticks = jobs.read_table(spark, out, "published")
+    # The last published record of each component decodes back to its final state.
+    from pulsefold.functions.codec import with_component_fields
+
+    last = ticks.groupBy("key").agg(F.max_by("value", "snapshot_ts").alias("value"))
+    decoded = with_component_fields(last).collect()
+    assert all(r["reject_reason"] is None for r in decoded)
+    assert {(r["key"],): rows_to_state(r) for r in decoded} == got
     idle = {r["component_id"] for r in registry.idle_seeds(spark, small_dir).collect()}
     published_keys = {r["key"] for r in ticks.select("key").distinct().collect()}
     assert idle and idle <= published_keys
