@@ -80,27 +80,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    return spark.sparkContext.getCheckpointDir() is not None or bool(
-        spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    )
-
-
 def materialize(df):
-    """Compute ``df`` once for a plan that reads it from several branches.
+    """Compute ``df`` once, for a plan that reads it from several branches.
 
-    With a checkpoint folder (``spark.checkpoint.dir``) the rows are written
-    there and the lineage is cut, so a lost executor costs a re-read, not a
-    re-decode.  Without one, the rows are persisted in memory and on disk.
+    The rows are written to the shared checkpoint folder and the lineage is
+    cut there, so a lost executor costs a re-read, not a re-computation.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
+    sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-    if sc.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
