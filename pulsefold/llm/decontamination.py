@@ -28,12 +28,15 @@ FINGERPRINTS_AT_ONCE = 500_000
 NOT_IN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def small_letters(value: Column) -> Column:
+    """The value with ASCII capitals as small letters and all else as it is."""
+    ascii_only = F.octet_length(value) == F.char_length(value)
+    return F.when(ascii_only, F.lower(value)).otherwise(F.translate(value, ascii_uppercase, ascii_lowercase))
+
+
 def words(text: str) -> Column:
     """The words of a text: runs of ASCII letters and digits and of all other characters beyond ASCII."""
-    value = F.coalesce(F.col(text), F.lit(""))
-    ascii_only = F.octet_length(value) == F.char_length(value)
-    lowered = F.when(ascii_only, F.lower(value)).otherwise(F.translate(value, ascii_uppercase, ascii_lowercase))
-    return F.array_remove(F.split(lowered, NOT_IN_WORDS), "")
+    return F.array_remove(F.split(small_letters(F.coalesce(F.col(text), F.lit(""))), NOT_IN_WORDS), "")
 
 
 def fingerprint(array: str, start: Column, length: int) -> Column:
