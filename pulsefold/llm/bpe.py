@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-TABLE_WORDS = 150_000
+TABLE_WORDS = 100_000
 #: Distinct words that a task counts before it hands them on.
-COUNTER_WORDS = 300_000
+COUNTER_WORDS = 100_000
 
 #: Words of lower-cased texts, by the characters that a text is limited to. Each
 #: splits exactly as the tokenizer does; other texts go through the tokenizer.
