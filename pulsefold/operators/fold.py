@@ -383,7 +383,9 @@ def final_states(annot: DataFrame, group_cols: list[str], seeds: Seeds) -> DataF
     the history).
     """
     g = list(group_cols)
-    per_child = annot.groupBy(*g, CID).agg(
+    # A null child id never matches another, so each such report is a child of its own.
+    own = F.when(F.col(CID).isNull(), F.col("seq")).alias("_own")
+    per_child = annot.groupBy(*g, CID, own).agg(
         F.max_by("_code", "seq").alias("_c"),
         F.min("seq").alias("_first_seq"),
         F.first("_slot").alias("_slot"),

@@ -42,7 +42,8 @@ def _window_end(seconds: int) -> Column:
 
 
 def health_per_window(reports: DataFrame, seconds: int = WINDOW_SECONDS, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    """Final state per component and window of ``reports`` (keyed reports with ``ts``)."""
+    """Final state per component and window of ``reports``; those without a key or ``ts`` have no window."""
+    reports = reports.filter(F.col("component_id").isNotNull() & F.col("ts").isNotNull())
     seeds = default_seeds(chunk_size=chunk_size)
     annot = annotate(with_window(reports, seconds), GROUP, seeds)
     return final_states(annot, GROUP, seeds).select(

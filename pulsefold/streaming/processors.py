@@ -298,34 +298,6 @@ class WindowedHealthProcessor(StatefulProcessor):
         pass
 
 
-class FirstCopyProcessor(StatefulProcessor):
-    """Pass each record once, keyed by topic partition: a record at or below the
-    partition's last offset is a repeated copy and is dropped."""
-
-    def __init__(self, columns: list[str], offset_col: str = "offset"):
-        self.columns = columns
-        self.offset_col = offset_col
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", T.StructType([T.StructField("o", T.LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted_by(rows, self.offset_col)
-        if pdf.empty:
-            return
-        last = self.last.get()[0] if self.last.exists() else -1
-        offs = pdf[self.offset_col].astype("int64")
-        prev = offs.shift(1)
-        keep = (offs > last) & ((prev.isna()) | (offs != prev))
-        out = pdf[keep.values]
-        self.last.update((int(max(last, offs.max())),))
-        if len(out):
-            yield out[self.columns]
-
-    def close(self) -> None:
-        pass
-
-
 def _sorted_by(rows: Iterator[pd.DataFrame], col: str) -> pd.DataFrame:
     chunks = list(rows)
     if not chunks:

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pulsefold.plans import health, ingest, registry, windows
+from pulsefold.plans import health, ingest, registry, text, windows
 from pulsefold.streaming import jobs
 from sequential_fold import rows_to_state
 
@@ -151,3 +151,31 @@ def test_generic_scheduled_fold_stream(spark, small_dir, topic_dir):
     assert last == expect
     snaps = jobs.read_table(spark, f"{folder}/out", "snapshot")
     assert snaps.select("component_id").distinct().count() == seeds.count()
+
+
+@pytest.fixture(scope="module")
+def unordered_topics(odd_dir):
+    """The odd topic dumps in their own row order, cut into four files each."""
+    folder = tempfile.mkdtemp(prefix="unordered-")
+    for name in ("report_log", "text_log"):
+        table = pq.read_table(f"{odd_dir}/{name}.parquet")
+        os.makedirs(f"{folder}/{name}")
+        size = -(-len(table) // 4)
+        for k in range(4):
+            pq.write_table(table.slice(k * size, size), f"{folder}/{name}/{k}.parquet")
+    return folder
+
+
+def test_ingest_of_records_out_of_order(spark, odd_dir, unordered_topics):
+    out, _ = run_job(spark, jobs.start_report_ingest_job, f"{unordered_topics}/report_log")
+    for table, batch in (("clean", ingest.decode_reports), ("quarantine", ingest.report_rejects)):
+        got = sorted((r["partition"], r["seq"]) for r in jobs.read_table(spark, out, table).collect())
+        assert got == sorted((r["partition"], r["seq"]) for r in batch(spark, odd_dir).collect())
+
+
+def test_uppercase_job_gives_each_record_once(spark, odd_dir, unordered_topics):
+    out, _ = run_job(spark, jobs.start_uppercase_job, f"{unordered_topics}/text_log")
+    got = spark.read.parquet(out)
+    expected = text.uppercase_records(spark.read.parquet(f"{odd_dir}/text_log.parquet")).select(got.columns)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(got) == sorted(set(rows(expected)))
