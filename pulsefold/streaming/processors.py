@@ -1,15 +1,10 @@
 """Stateful streaming operators (``transformWithStateInPandas`` processors).
 
-Arrival order within a topic partition is ascending offset, and a stream
-delivers each partition's records in that order; a dump exported with copies
-repeats a record at or below offsets already seen.  So every processor keeps,
-per topic partition it sees, the last offset applied, and skips anything at or
-below it: exact de-duplication with one number of state per partition, instead
-of remembering every offset.
-
-Inside a micro-batch a key's rows are sorted by (partition, offset) before
-they are applied, so results do not depend on how the stream is cut into
-batches.
+Processors get every record once: the jobs remove exported copies before, by
+exact (partition, offset).  No record is skipped for coming after a later one.
+Inside a micro-batch a key's rows are sorted by (partition, offset); across
+micro-batches the health folds keep offsets in their state, so that children
+don't depend on the order in which files of a topic are read.
 """
 
 from __future__ import annotations
@@ -29,24 +24,22 @@ STATE_TEXT = T.StructType([T.StructField("v", T.StringType())])
 OUTPUT_DDL = (
     "kind string, component_id string, component_status string, "
     "subcomponents array<struct<subcomponent_id:string,status:string>>, "
-    "window_start timestamp, snapshot_ts timestamp, subcomponent_id string, status string, "
-    "ts timestamp, seq long, partition int, key string, value string, reason string"
+    "window_us long, snapshot_ts timestamp, subcomponent_id string, status string, "
+    "ts timestamp, seq long, partition int, key string, value string, reason string, unsettled boolean"
 )
 
 
+OUTPUT_NAMES = ["kind", "component_id", "component_status", "subcomponents", "window_us", "snapshot_ts",
+                "subcomponent_id", "status", "ts", "seq", "partition", "key", "value", "reason", "unsettled"]
+
+
 def _row(kind: str, **cols) -> dict:
-    base = {c: None for c in (
-        "component_id", "component_status", "subcomponents", "window_start", "snapshot_ts",
-        "subcomponent_id", "status", "ts", "seq", "partition", "key", "value", "reason")}
-    base.update(cols)
-    base["kind"] = kind
-    return base
+    return {**dict.fromkeys(OUTPUT_NAMES), **cols, "kind": kind}
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
-    cols = ["kind", "component_id", "component_status", "subcomponents", "window_start", "snapshot_ts",
-            "subcomponent_id", "status", "ts", "seq", "partition", "key", "value", "reason"]
-    return pd.DataFrame(rows, columns=cols)
+    """Output rows as a frame; whole numbers stay whole where others are null."""
+    return pd.DataFrame(rows, columns=OUTPUT_NAMES).astype({"window_us": "Int64", "seq": "Int64", "partition": "Int64"})
 
 
 def _sorted(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -61,19 +54,6 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
 
 
-class _Seen:
-    """Last offset applied per topic partition, kept as small JSON state."""
-
-    def __init__(self, handle: StatefulProcessorHandle, name: str = "seen"):
-        self.state = handle.getValueState(name, STATE_TEXT)
-
-    def load(self) -> dict:
-        return json.loads(self.state.get()[0]) if self.state.exists() else {}
-
-    def save(self, seen: dict) -> None:
-        self.state.update((json.dumps(seen),))
-
-
 class ScheduledFoldProcessor(StatefulProcessor):
     """Seeded per-key fold of any key, value and state types, with optional
     publishing of every key's state on a repeating wall-clock timer.
@@ -104,7 +84,6 @@ class ScheduledFoldProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.state = handle.getValueState("state", STATE_TEXT)
-        self.seen = _Seen(handle)
 
     def _out(self, kind: str, **cols) -> dict:
         row = {c: None for c in self.columns}
@@ -136,17 +115,12 @@ class ScheduledFoldProcessor(StatefulProcessor):
         k = key[0]
         pdf = _sorted(rows)
         cols = list(pdf.columns)
-        seen = self.seen.load()
         state = self._load()
         had_state = state is not None
         changed = False
         out = []
         for values in pdf.itertuples(index=False, name=None):
             r = {c: _none(v) for c, v in zip(cols, values)}
-            p, seq = str(int(r["partition"])), int(r["seq"])
-            if seq <= seen.get(p, -1):
-                continue
-            seen[p] = seq
             if r.get("reject_reason") is not None:
                 out.append(self._out("reject", **r, reason=r["reject_reason"]))
                 continue
@@ -158,7 +132,6 @@ class ScheduledFoldProcessor(StatefulProcessor):
                 state = self.default_state()
             state = self.step(k, state, r)
             changed = True
-        self.seen.save(seen)
         if changed:
             self.state.update((json.dumps(state),))
             out.extend(self._published("state", k, state, seq=int(pdf["seq"].max())))
@@ -180,12 +153,12 @@ class ScheduledFoldProcessor(StatefulProcessor):
         pass
 
 
-OUTPUT_NAMES = ["kind", "component_id", "component_status", "subcomponents", "window_start", "snapshot_ts",
-                "subcomponent_id", "status", "ts", "seq", "partition", "key", "value", "reason"]
+def _health_step(key, state, row):
+    return steps.apply_report_at(state, row.get("subcomponent_id"), row.get("status"), int(row["seq"]))
 
 
-def _health_step(key, state, row):
-    return steps.apply_report(state, row.get("subcomponent_id"), row.get("status"))
+def _health_columns(key, state):
+    return {**steps.to_columns(key, state), "unsettled": state.get("unsettled", False)}
 
 
 def _health_seed(row):
@@ -198,7 +171,7 @@ def component_health_processor(seeded: bool, interval_ms: int | None = None) ->
     components from the default children (running health)."""
     return ScheduledFoldProcessor(
         _health_step,
-        steps.to_columns,
+        _health_columns,
         OUTPUT_NAMES,
         seed_state=_health_seed,
         default_state=None if seeded else steps.new_component,
@@ -209,6 +182,8 @@ def component_health_processor(seeded: bool, interval_ms: int | None = None) ->
 class WindowedHealthProcessor(StatefulProcessor):
     """Health per component and tumbling window, keyed by topic partition.
 
+    Rows carry their timestamp as ``ts_us``, microseconds since the epoch, so windows
+    don't depend on the session's time zone.
     The partition's stream time is the greatest timestamp of its reports so far;
     a report whose window ended at or before stream time minus the lateness
     bound is dropped (emitted as ``late``).  Other reports fold into their
@@ -231,14 +206,11 @@ class WindowedHealthProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _sorted(rows)
-        meta = json.loads(self.meta.get()[0]) if self.meta.exists() else {"seq": -1, "stream_us": None}
+        meta = json.loads(self.meta.get()[0]) if self.meta.exists() else {"stream_us": None}
         touched: dict[str, dict] = {}
         out = []
         for r in pdf.itertuples(index=False):
             seq = int(r.seq)
-            if seq <= meta["seq"]:
-                continue
-            meta["seq"] = seq
             if _none(r.reject_reason) is not None:
                 out.append(_row("reject", partition=int(r.partition), seq=seq, key=_none(r.key),
                                 value=_none(r.value), reason=r.reject_reason))
@@ -246,12 +218,12 @@ class WindowedHealthProcessor(StatefulProcessor):
             cid = _none(r.component_id)
             if cid is None:
                 continue
-            ts_us = int(pd.Timestamp(r.ts).value // 1000)
+            ts_us = int(r.ts_us)
             start_us = (ts_us // (self.window_ms * 1000)) * self.window_ms * 1000
             stream_us = meta["stream_us"]
             if stream_us is not None and start_us + self.window_ms * 1000 <= stream_us - self.lateness_ms * 1000:
                 out.append(_row("late", component_id=cid, ts=r.ts, seq=seq, partition=int(r.partition),
-                                window_start=pd.Timestamp(start_us, unit="us", tz="UTC")))
+                                window_us=start_us))
                 meta["stream_us"] = max(stream_us, ts_us)
                 continue
             meta["stream_us"] = ts_us if stream_us is None else max(stream_us, ts_us)
@@ -263,15 +235,14 @@ class WindowedHealthProcessor(StatefulProcessor):
                     if self.windows.containsKey((wkey,))
                     else steps.new_component()
                 )
-            steps.apply_report(state, _none(r.subcomponent_id), _none(r.status))
-            state["last_seq"] = seq
+            steps.apply_report_at(state, _none(r.subcomponent_id), _none(r.status), seq)
             touched[wkey] = state
         for wkey, state in touched.items():
             self.windows.updateValue((wkey,), (json.dumps(state),))
             cid, start_us = json.loads(wkey)
-            cols = steps.to_columns(cid, state)
+            cols = _health_columns(cid, state)
             out.append(_row("update", **cols, seq=state["last_seq"], partition=key[0],
-                            window_start=pd.Timestamp(start_us, unit="us", tz="UTC")))
+                            window_us=start_us))
         # Windows that ended before stream time minus the bound can never change
         # again.  The earliest window start in state is tracked, so the state is
         # only scanned when some window is due for removal.
@@ -296,11 +267,3 @@ class WindowedHealthProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-def _sorted_by(rows: Iterator[pd.DataFrame], col: str) -> pd.DataFrame:
-    chunks = list(rows)
-    if not chunks:
-        return pd.DataFrame()
-    pdf = pd.concat(chunks, ignore_index=True) if len(chunks) > 1 else chunks[0]
-    return pdf.sort_values(col, kind="stable")

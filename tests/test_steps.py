@@ -1,0 +1,32 @@
+"""The health step that takes reports in any order, against the one that takes them in order."""
+
+from hypothesis import given
+from hypothesis import strategies as st
+
+from pulsefold.functions import steps
+
+reports = st.lists(st.tuples(st.sampled_from(["subcomponent1", "a", "b", None]),
+                             st.sampled_from(["OK", "KO", "UNKNOWN", None])), max_size=12)
+
+
+@given(reports, st.randoms(use_true_random=False))
+def test_any_order_gives_the_same_component(items, random):
+    right = steps.new_component(["subcomponent1", "subcomponent2"])
+    for child, status in items:
+        steps.apply_report(right, child, status)
+    state = steps.new_component(["subcomponent1", "subcomponent2"])
+    shuffled = list(enumerate(items))
+    random.shuffle(shuffled)
+    for seq, (child, status) in shuffled:
+        steps.apply_report_at(state, child, status, seq)
+    assert state["subcomponents"] == right["subcomponents"]
+    assert state["component_status"] == right["component_status"] or state["unsettled"]
+
+
+@given(reports)
+def test_reports_in_order_always_settle(items):
+    right, state = steps.new_component(), steps.new_component()
+    for seq, (child, status) in enumerate(items):
+        steps.apply_report(right, child, status)
+        steps.apply_report_at(state, child, status, seq)
+        assert state["component_status"] == right["component_status"] and not state["unsettled"]

@@ -65,7 +65,15 @@ def test_running_health_equals_batch_with_restart(spark, small_dir, topic_dir):
     assert len(rejects) == len(set(rejects)) == ingest.report_rejects(spark, small_dir).count()
 
 
-def test_windowed_job_equals_batch_without_late_reports(spark, small_dir, topic_dir):
+@pytest.fixture(params=["UTC", "America/New_York"])
+def time_zone(spark, request):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_windowed_job_equals_batch_without_late_reports(spark, small_dir, topic_dir, time_zone):
     out, _ = run_job(spark, jobs.start_windowed_health_job, topic_dir, trigger_seconds=1)
     got = by_key(jobs.final_windows(spark, out).collect(), ["component_id", "window_start"])
     late = windows.late_report_filter(spark, small_dir).select("partition", "seq")
@@ -179,3 +187,21 @@ def test_uppercase_job_gives_each_record_once(spark, odd_dir, unordered_topics):
     expected = text.uppercase_records(spark.read.parquet(f"{odd_dir}/text_log.parquet")).select(got.columns)
     rows = lambda df: sorted(map(repr, df.collect()))
     assert rows(got) == sorted(set(rows(expected)))
+
+
+def same_but_for_unsettled_parents(spark, got, expected, key):
+    """Children are always equal; a parent differs only where its row says that it may."""
+    expected = by_key(expected.collect(), key)
+    rows = got.collect()
+    assert {tuple(r[k] for k in key) for r in rows} == set(expected)
+    for r in rows:
+        state, right = rows_to_state(r), expected[tuple(r[k] for k in key)]
+        assert state == right or (r["unsettled"] and state[1:] == right[1:]), (r, right)
+
+
+def test_running_health_of_records_out_of_order(spark, odd_dir, unordered_topics):
+    out, _ = run_job(spark, jobs.start_component_health_job, f"{unordered_topics}/report_log")
+    state = jobs.read_table(spark, out, "state")
+    last = state.groupBy("component_id").agg(F.max_by(
+        F.struct("component_status", "subcomponents", "unsettled"), "batch_id").alias("s")).select("component_id", "s.*")
+    same_but_for_unsettled_parents(spark, last, health.component_health(spark, odd_dir), ["component_id"])
