@@ -10,11 +10,12 @@ linked documents form groups.
 * Bands of bins give bucket keys. Equal sets are merged before, so that a
   thousand copies of a text count as one in every later step.
 * In each bucket, the most central member is paired with the others: a star,
-  whose size is that of the bucket, not its square. Buckets whose members are
-  still apart then get stars around their `CENTERS` most central members, which
-  are all pairs of a bucket of up to that size.
-* Each candidate pair is checked on the full sets, and groups are found by
-  passing the smallest id along the confirmed links.
+  whose size is that of the bucket, not its square. Each pair is checked on the
+  full sets, and groups are found by passing the smallest id along the links.
+* Members of a bucket that are still in different groups are compared by odd
+  sketches, a few bytes a document, which tell how many shingles two sets
+  differ in at least. Pairs that this doesn't rule out are checked in full, so
+  that no link inside a bucket is lost.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ SHINGLE_WORDS = 5
 #: Two sets at a similarity of 0.85 share no band with a probability of 3e-6.
 BANDS, BAND_BINS = 40, 8
 BINS = BANDS * BAND_BINS
-#: Stars of a bucket whose members are in several groups after the first star.
-CENTERS = 16
+#: 64-bit words of an odd sketch.
+SKETCH_WORDS = 8
+#: Members of a bucket outside its largest group that one task compares with the others.
+BLOCK_MEMBERS = 1000
 #: Slots of the filter of candidate ids that is sent to every executor (2 MB).
 FILTER_SLOTS = 1 << 24
 
@@ -81,6 +84,17 @@ def _band_keys(signature: np.ndarray) -> np.ndarray:
     return keys
 
 
+def odd_sketches(hashes: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` sets, a bit per hash slot: whether an odd number of its shingles falls there.
+
+    Two sets differ in at least as many shingles as their sketches do in bits.
+    """
+    slot = mix(hashes + np.uint64(3)) % np.uint64(SKETCH_WORDS * 64)
+    found = np.zeros((count, SKETCH_WORDS), np.uint64)
+    np.bitwise_xor.at(found, (rows, (slot >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (slot & np.uint64(63)))
+    return found
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, count, hashes, rows in _sets(batch.column(1)):
@@ -100,7 +114,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidate_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The full shingle sets of the documents with the given ids: (id, shingles).
+    """The full shingle sets of the documents with the given ids: (id, shingles, sketch).
 
     A bitmap of fixed size keeps the sets of most other documents out of the
     join; it may let some through, which the join then drops.
@@ -121,12 +135,15 @@ def _candidate_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
             batch = batch.filter(pa.array((wanted[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)))
             for first, count, hashes, rows in _sets(batch.column(1)):
                 offsets = np.append(0, np.cumsum(np.bincount(rows, minlength=count))).astype(np.int32)
+                places = np.arange(0, count * SKETCH_WORDS + 1, SKETCH_WORDS, dtype=np.int32)
+                sketches = odd_sketches(hashes, rows, count).ravel().view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, count),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes.view(np.int64))),
-                ], ["id", "shingles"])
+                    pa.ListArray.from_arrays(pa.array(places), pa.array(sketches)),
+                ], ["id", "shingles", "sketch"])
 
-    sets = docs.select("id", "text", slot.alias("slot")).mapInArrow(build, "id long, shingles array<long>")
+    sets = docs.select("id", "text", slot.alias("slot")).mapInArrow(build, "id long, shingles array<long>, sketch array<long>")
     return sets.join(ids, "id", "left_semi")
 
 
@@ -141,17 +158,35 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return materialize(shared.join(shared.groupBy("id").agg(F.sum("size").alias("weight")), "id").drop("size"))
 
 
-def candidate_stars(members: DataFrame, centers: int) -> DataFrame:
-    """Pair the `centers` most central members of each bucket with its others: (a, b).
+def candidate_stars(members: DataFrame) -> DataFrame:
+    """Pair the most central member of each bucket with its others: (a, b). `members` has (bucket, id, weight)."""
+    center = F.first("id").over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "id"))
+    pairs = members.withColumn("center", center).filter("center != id")
+    return pairs.select(F.least("center", "id").alias("a"), F.greatest("center", "id").alias("b")).distinct()
+
 
-    `members` has (bucket, id, weight, component); members that are already in
-    one component aren't paired. There are at most `centers` pairs for a member of a bucket.
+def pairs_apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs of a bucket's members in different groups that may be alike enough: (a, b).
+
+    `members` has (bucket, id, component). Members outside the largest group of
+    their bucket are compared with all members, in blocks of about
+    `BLOCK_MEMBERS`. With d the number of shingles in which two sets differ and
+    t the sum of their sizes, they are linked if d * (100 + percent) <= t * (100 - percent).
     """
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "id"))
-    stars = members.withColumn("rank", rank).filter(F.col("rank") <= centers).select(
-        "bucket", F.col("id").alias("center"), F.col("component").alias("center_component"))
-    pairs = members.join(stars, "bucket").filter("component != center_component")
-    return pairs.select(F.least("center", "id").alias("a"), F.greatest("center", "id").alias("b")).distinct()
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    split = parts.groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), (F.sum("n") - F.max("n")).alias("others")).filter("others > 0")
+    split = split.select("bucket", "main", F.ceil(F.col("others") / BLOCK_MEMBERS).alias("blocks"))
+    sketches = sets.select("id", F.size("shingles").alias("size"), "sketch")
+    members = materialize(members.join(split, "bucket").join(sketches, "id"))
+    left = members.filter("component != main").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).alias("x")
+    right = members.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).alias("y")
+    bits = sum(F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(SKETCH_WORDS))
+    differ = F.greatest(bits, F.abs(F.col("x.size") - F.col("y.size")))
+    pairs = left.join(right, (
+        F.expr("x.bucket = y.bucket and x.block = y.block and x.component != y.component and (y.component = y.main or x.id < y.id)")
+        & (differ * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent))))
+    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -204,9 +239,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     buckets = classes.filter("first_id is not null").select(F.explode("bands").alias("bucket"), F.col("first_id").alias("id"))
     members = shared_buckets(buckets)
     sets = materialize(_candidate_sets(docs, members.select("id").distinct()).dropDuplicates(["id"]))
-    groups = smallest_reachable(confirmed_links(candidate_stars(members.withColumn("component", F.col("id")), 1), sets, percent))
-    apart = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = confirmed_links(candidate_stars(apart, CENTERS), sets, percent)
+    groups = smallest_reachable(confirmed_links(candidate_stars(members), sets, percent))
+    grouped = members.join(groups, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    more = confirmed_links(pairs_apart(grouped, sets, percent), sets, percent)
     groups = smallest_reachable(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     classes = classes.select("key1", "key2", "first_id").join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
     classes = classes.select("key1", "key2", F.coalesce("component", "first_id").alias("component"))

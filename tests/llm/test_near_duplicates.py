@@ -55,6 +55,22 @@ def test_made_up_families(spark):
     assert found(near_duplicates(df)) == brute_force(rows)
 
 
+def test_loose_family(spark):
+    """Texts made up for the test: many versions of one text, about as far apart as a link allows."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghij", k=4))
+    base, texts = [word() for _ in range(300)], []
+    for _ in range(150):
+        copy = list(base)
+        for _ in range(rng.randint(3, 9)):
+            copy[rng.randrange(300)] = word()
+        texts.append(" ".join(copy))
+    rows = list(enumerate(texts))
+    expected = brute_force(rows)
+    assert 1 < sum(kept for _, _, kept in expected.values()) < 150
+    assert found(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))) == expected
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
