@@ -172,16 +172,22 @@ def annotate(reports: DataFrame, group_cols: list[str], seeds: Seeds) -> DataFra
     return materialize(r.join(summary, "component_id", "inner").join(pos, ["component_id", CID], "left"))
 
 
+def _own_child(child: str, seq: str) -> Column:
+    """Tells the children without an id apart: such a report never matches another,
+    so it is a child of its own, known by its offset (-1 for children with an id)."""
+    return F.when(F.col(child).isNull(), F.col(seq)).otherwise(F.lit(-1)).cast("long")
+
+
 def _chunk_table(a: DataFrame, g: list[str]) -> DataFrame:
     """Per ``(group, chunk)``: each reported child's status code before the chunk
     (``_m``, a map) and the KO/UNKNOWN/null count changes of all earlier chunks.
 
     Built from one row per (group, child, chunk), so it is small next to the reports.
     """
-    s = a.groupBy(*g, CID, BUCKET).agg(
+    s = a.groupBy(*g, CID, _own_child(CID, "seq").alias("_own"), BUCKET).agg(
         F.max_by("_code", "seq").alias("_last"), F.first("_init").alias("_init")
     )
-    s = s.withColumn("_before", F.lag("_last").over(Window.partitionBy(*g, CID).orderBy(BUCKET)))
+    s = s.withColumn("_before", F.lag("_last").over(Window.partitionBy(*g, CID, "_own").orderBy(BUCKET)))
     start = F.coalesce(F.col("_before"), F.col("_init"))
 
     def d(code: int) -> Column:
@@ -212,7 +218,7 @@ def _row_verdicts(rows: DataFrame, g: list[str]) -> DataFrame:
     """Per report: counts of KO/UNKNOWN/null children right after it, ``_verdict``
     and ``_within`` (last decided verdict so far inside its chunk)."""
     prev = F.coalesce(
-        F.lag("_code").over(Window.partitionBy(*g, CID, BUCKET).orderBy("seq")),
+        F.lag("_code").over(Window.partitionBy(*g, CID, _own_child(CID, "seq"), BUCKET).orderBy("seq")),
         F.try_element_at(F.col("_m"), F.col(CID)),
         F.col("_init"),
     )
@@ -307,14 +313,16 @@ def states_at(annot: DataFrame, probes: DataFrame, group_cols: list[str], seeds:
     p = p.withColumn("_pc", F.floor(F.col("_probe_seq") / F.lit(chunk)).cast("long"))
     chunks_of = p.select(*g, "_pc").distinct()
     new_children = (
-        annot.filter(F.col("_slot").isNull()).groupBy(*g, CID).agg(F.min("seq").alias("_first_seq"))
+        annot.filter(F.col("_slot").isNull())
+        .groupBy(*g, CID, _own_child(CID, "seq").alias("_own"))
+        .agg(F.min("seq").alias("_first_seq"))
     )
     grid_new = chunks_of.join(new_children, g, "inner").filter(
         F.col("_first_seq") < (F.col("_pc") + 1) * F.lit(chunk)
     )
     pairs_new = p.join(grid_new, [*g, "_pc"], "inner").filter(F.col("_first_seq") <= F.col("_probe_seq")).select(
         *g, "_probe_seq", *carry,
-        F.col(CID).alias("sid"), F.lit(1).alias("_tag"), F.col("_first_seq").alias("_ord"),
+        F.col(CID).alias("sid"), "_own", F.lit(1).alias("_tag"), F.col("_first_seq").alias("_ord"),
         F.lit(None).cast("int").alias("scode"), F.lit(True).alias("updatable"),
     )
     if seeds.is_default:
@@ -324,33 +332,38 @@ def states_at(annot: DataFrame, probes: DataFrame, group_cols: list[str], seeds:
         seeded = p.join(grid_seed, [*g, "_pc"], "inner")
     pairs_seed = seeded.select(
         *g, "_probe_seq", *carry,
-        "sid", F.lit(0).alias("_tag"), F.col("pos").cast("long").alias("_ord"), "scode", "updatable",
+        "sid", F.lit(-1).cast("long").alias("_own"), F.lit(0).alias("_tag"), F.col("pos").cast("long").alias("_ord"), "scode", "updatable",
     )
     pairs = pairs_new.unionByName(pairs_seed).select(
         "*", F.col("_probe_seq").alias("seq"), F.when(F.col("updatable"), 1).otherwise(2).alias("_kind"),
         F.lit(None).cast("int").alias("_code"),
     )
-    events = annot.select(*g, F.col(CID).alias("sid"), "seq", F.lit(0).alias("_kind"), "_code")
+    events = annot.select(
+        *g, F.col(CID).alias("sid"), _own_child(CID, "seq").alias("_own"), "seq", F.lit(0).alias("_kind"), "_code"
+    )
+    # Children are matched by (_kid, _own), which are never null.
+    kid = F.coalesce("sid", F.lit("")).alias("_kid")
+    events, pairs = events.select("*", kid), pairs.select("*", kid)
     u = with_chunk(events.unionByName(pairs, allowMissingColumns=True), "seq", chunk)
     u = u.repartition(*g, BUCKET)
 
     # Each child's status code at the start of each chunk that has a lookup for it.
-    last_per_chunk = events.transform(lambda e: with_chunk(e, "seq", chunk)).groupBy(*g, "sid", BUCKET).agg(
+    last_per_chunk = events.transform(lambda e: with_chunk(e, "seq", chunk)).groupBy(*g, "_kid", "_own", BUCKET).agg(
         F.max_by("_code", "seq").alias("_last"), F.lit(1).alias("_k")
     )
-    wanted = u.filter(F.col("_kind") == 1).select(*g, "sid", BUCKET).distinct().select(
+    wanted = u.filter(F.col("_kind") == 1).select(*g, "_kid", "_own", BUCKET).distinct().select(
         "*", F.lit(None).cast("int").alias("_last"), F.lit(0).alias("_k")
     )
     start = last_per_chunk.unionByName(wanted).select(
-        *g, "sid", BUCKET, "_k",
+        *g, "_kid", "_own", BUCKET, "_k",
         F.last("_last", ignorenulls=True)
-        .over(Window.partitionBy(*g, "sid").orderBy(BUCKET, "_k").rowsBetween(Window.unboundedPreceding, 0))
+        .over(Window.partitionBy(*g, "_kid", "_own").orderBy(BUCKET, "_k").rowsBetween(Window.unboundedPreceding, 0))
         .alias("_start"),
     ).filter(F.col("_k") == 0).drop("_k")
 
-    w = Window.partitionBy(*g, "sid", BUCKET).orderBy("seq", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*g, "_kid", "_own", BUCKET).orderBy("seq", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     u = u.select("*", F.last(F.when(F.col("_kind") == 0, F.col("_code")), ignorenulls=True).over(w).alias("_in"))
-    looked = u.filter(F.col("_kind") > 0).join(start, [*g, "sid", BUCKET], "left")
+    looked = u.filter(F.col("_kind") > 0).join(start, [*g, "_kid", "_own", BUCKET], "left")
     looked = looked.select(
         "*",
         F.when(F.col("_kind") == 2, F.col("scode"))

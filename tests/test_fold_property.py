@@ -1,5 +1,5 @@
 """Property tests: the Spark fold equals a sequential fold on random reports,
-including null statuses, unexpected children and tiny chunks."""
+including null statuses, null and unexpected children and tiny chunks."""
 
 import datetime as dt
 
@@ -17,7 +17,7 @@ EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 # Made-up reports: a few components, children and statuses (null included).
 report = st.tuples(
     st.sampled_from(["c1", "c2", "c3"]),
-    st.sampled_from(["subcomponent1", "subcomponent2", "subcomponent3", "subcomponent4", "Subcomponent1", "x "]),
+    st.sampled_from(["subcomponent1", "subcomponent2", "subcomponent3", "subcomponent4", "Subcomponent1", "x ", None]),
     st.sampled_from(["OK", "KO", "UNKNOWN", None]),
     st.integers(min_value=0, max_value=120),
 )
