@@ -13,20 +13,14 @@ from pyspark.sql import functions as F
 from pulsefold.llm import bpe, decontamination, near_duplicates, personal_data, quality
 from pulsefold.session import run_folder
 
-#: Documents that score lower are rejected. It lies below the threshold for calling a document good, so that doubtful ones stay.
-REJECT_BELOW = 0.01
-#: Documents of fewer words say too little about their quality to be rejected.
-LEAST_WORDS = 12
-
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(f"{base}/labels.parquet")
-    scores = quality.quality_scores(docs, labels, ~quality.held_out(4, 2))
-    rejected = scores.filter(F.col("score") < REJECT_BELOW).select("doc_id")
-    long_enough = F.size(F.split(F.coalesce("text", F.lit("")), r"\s+")) >= LEAST_WORDS
-    return docs.join(rejected.withColumn("rejected", F.lit(True)), "doc_id", "left").filter(
-        F.col("rejected").isNull() | ~long_enough).select(docs.columns)
+    learn_from = ~quality.held_out(4, 2)
+    scores = quality.quality_scores(docs, labels, learn_from)
+    rejected = scores.filter(F.col("score") < quality.best_threshold(scores, labels, learn_from))
+    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -135,6 +135,24 @@ def quality_scores(docs: DataFrame, labels: DataFrame, learn_from: Column, id_co
     return measured.select(F.col("id").alias(id_column), score("statistics").alias("score"))
 
 
+def best_threshold(scores: DataFrame, labels: DataFrame, learn_from: Column, id_column: str = "doc_id") -> float:
+    """The score, in hundredths, below which labelled documents are called bad with the fewest mistakes.
+
+    Only the rows of `labels` that `learn_from` holds for count, and both classes
+    weigh the same. Of equally good scores the highest is taken, and `THRESHOLD`
+    if a class has no rows.
+    """
+    known = labels.filter(learn_from).filter("quality in (0, 1)").select(id_column, "quality")
+    counts = np.zeros((2, 101))
+    for label, place, count in scores.join(known, id_column).groupBy("quality", F.floor(F.col("score") * 100)).count().collect():
+        counts[label, place] = count
+    if not counts.sum(1).all():
+        return THRESHOLD
+    bad, good = np.cumsum(counts / counts.sum(1, keepdims=True), 1)[:, :-1]
+    mistakes = np.round(good - bad, 12)
+    return float(np.flatnonzero(mistakes == mistakes.min())[-1] + 1) / 100
+
+
 def held_out(parts: int, part: int, id_column: str = "doc_id") -> Column:
     """Whether a document belongs to the part that is kept from learning."""
     return F.pmod(F.crc32(F.col(id_column).cast("string").cast("binary")), F.lit(parts)) == part

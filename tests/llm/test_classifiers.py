@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pulsefold.llm import language, quality, toxicity
 
 
@@ -41,3 +42,21 @@ def test_odd_rows(spark):
     assert language.languages(docs.drop("score").limit(0), F.lit(True)).collect() == []
     assert quality.quality_scores(docs.limit(0), labels, F.lit(True)).collect() == []
     assert toxicity.toxicity(docs.limit(0), labels, F.lit(True)).collect() == []
+
+
+def test_short_and_unspaced_junk_is_rejected(spark, tmp_path):
+    """Texts and labels made up for the test."""
+    words = "rain fell on the quiet town while people walked home along old streets and talked about their day".split()
+    good = [" ".join(words[i % 7:] + words[: i % 5]).capitalize() + "." for i in range(60)]
+    junk = ["$$$ !!! ### " * (1 + i % 3) for i in range(30)] + ["#$!" * (20 + i) for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(good + junk)), "doc_id long, text string")
+    docs.selectExpr("doc_id", "int(doc_id < 60) as quality").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(60))
+
+
+def test_threshold_comes_from_learnt_rows_only(spark):
+    scores = spark.createDataFrame([(1, 0.1), (2, 0.305), (3, 0.6), (4, 0.9), (5, 0.8), (6, 1.0)], "doc_id long, score double")
+    labels = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (4, 1), (5, 0), (6, None)], "doc_id long, quality int")
+    assert quality.best_threshold(scores, labels, F.col("doc_id") != 5) == 0.6
+    assert quality.best_threshold(scores, labels, F.col("doc_id") > 5) == quality.THRESHOLD
