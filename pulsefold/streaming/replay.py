@@ -8,7 +8,6 @@ Each run gets a fresh folder under the cluster's checkpoint root
 from __future__ import annotations
 
 import os
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,15 +27,15 @@ def stream_path(path: str) -> str:
     return path
 
 
-def run(spark: SparkSession, name: str, starter, source: str, settle_seconds: float = 0.0, **kw) -> str:
-    """Start a job, wait until it consumed its input (plus ``settle_seconds``), stop it."""
+def run(spark: SparkSession, name: str, starter, source: str, until=None, **kw) -> str:
+    """Start a job, wait until it consumed its input and ``until(query, out)`` returned, stop it."""
     folder = run_folder(spark, name)
     out, ckpt = f"{folder}/out", f"{folder}/checkpoint"
     q = starter(spark, stream_path(source), out, ckpt, **kw)
     try:
         jobs.await_caught_up(q)
-        if settle_seconds:
-            time.sleep(settle_seconds)
+        if until:
+            until(q, out)
     finally:
         q.stop()
     return out
@@ -111,8 +110,15 @@ def uppercase_job(spark: SparkSession, base: str) -> DataFrame:
 
 def live_snapshot_ticks(spark: SparkSession, base: str, interval_seconds: int = 2, ticks: int = 3) -> DataFrame:
     """What the registry snapshot job publishes at its wall-clock ticks while it streams:
-    every registered component at every tick, changed or not."""
+    every registered component at every tick, changed or not.
+
+    The job runs until at least ``ticks`` ticks are complete, however long they take.
+    A tick that the stop cuts off is left out.
+    """
+    seeds = seed_components(spark, base)
+    components = seeds.count()
     out = run(spark, "live_snapshot_ticks", jobs.start_component_health_job, reports_source(base),
-              settle_seconds=interval_seconds * ticks + 1,
-              seeds=seed_components(spark, base), interval_seconds=interval_seconds)
-    return jobs.read_table(spark, out, "published").select("snapshot_ts", "key", "value")
+              until=lambda query, out: jobs.await_ticks(spark, query, out, components, ticks),
+              seeds=seeds, interval_seconds=interval_seconds)
+    published = jobs.read_table(spark, out, "published").select("snapshot_ts", "key", "value")
+    return published.join(jobs.complete_ticks(spark, out, components), "snapshot_ts", "left_semi")

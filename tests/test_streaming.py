@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsefold.plans import health, ingest, registry, text, windows
-from pulsefold.streaming import jobs
+from pulsefold.streaming import jobs, replay
 from sequential_fold import rows_to_state
 
 
@@ -205,3 +205,11 @@ def test_running_health_of_records_out_of_order(spark, odd_dir, unordered_topics
     last = state.groupBy("component_id").agg(F.max_by(
         F.struct("component_status", "subcomponents", "unsettled"), "batch_id").alias("s")).select("component_id", "s.*")
     same_but_for_unsettled_parents(spark, last, health.component_health(spark, odd_dir), ["component_id"])
+
+
+def test_live_ticks_are_complete_however_long_they_take(spark, small_dir):
+    """A tick takes longer than the interval here."""
+    seeds = registry.seed_components(spark, small_dir).count()
+    ticks = replay.live_snapshot_ticks(spark, small_dir, interval_seconds=1, ticks=6).groupBy("snapshot_ts").agg(
+        F.count_distinct("key").alias("n")).collect()
+    assert len(ticks) >= 6 and {r["n"] for r in ticks} == {seeds}
