@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsefold.plans.archive import latest_archived_state
+from pulsefold.plans.ingest import snapshot_rejects
 from pulsefold.plans.registry import seed_components
 from pulsefold.plans.snapshots import FIXED_SEED_JOBS
 from pulsefold.session import run_folder
@@ -27,10 +28,16 @@ def stream_path(path: str) -> str:
     return path
 
 
-def run(spark: SparkSession, name: str, starter, source: str, until=None, **kw) -> str:
-    """Start a job, wait until it consumed its input and ``until(query, out)`` returned, stop it."""
+def run(spark: SparkSession, name: str, starter, source: str, until=None,
+        tables: dict[str, DataFrame] | None = None, **kw) -> str:
+    """Start a job, wait until it consumed its input and ``until(query, out)`` returned, stop it.
+
+    ``tables`` are written next to the job's own output tables before it starts.
+    """
     folder = run_folder(spark, name)
     out, ckpt = f"{folder}/out", f"{folder}/checkpoint"
+    for table, rows in (tables or {}).items():
+        rows.write.parquet(f"{out}/{table}")
     q = starter(spark, stream_path(source), out, ckpt, **kw)
     try:
         jobs.await_caught_up(q)
@@ -66,8 +73,9 @@ def _fixed_seed_table(spark: SparkSession, key: str, children: list[str]) -> Dat
     )
 
 
-def seeded_job(spark: SparkSession, base: str, name: str, seeds: DataFrame, interval_seconds: int) -> DataFrame:
-    out = run(spark, name, jobs.start_component_health_job, reports_source(base),
+def seeded_job(spark: SparkSession, base: str, name: str, seeds: DataFrame, interval_seconds: int,
+               tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    out = run(spark, name, jobs.start_component_health_job, reports_source(base), tables=tables,
               seeds=seeds, interval_seconds=interval_seconds)
     return jobs.current_health(spark, out, seeds)
 
@@ -89,8 +97,10 @@ def registry_snapshot_job(spark: SparkSession, base: str, interval_seconds: int
 
 
 def warm_start_snapshot_job(spark: SparkSession, base: str, interval_seconds: int = 60) -> DataFrame:
+    """Start from each component's last valid archived snapshot; invalid ones go to ``quarantine`` with their reason."""
     seeds = latest_archived_state(spark, base).select("component_id", "component_status", "subcomponents")
-    return seeded_job(spark, base, "warm_start_snapshot_job", seeds, interval_seconds)
+    return seeded_job(spark, base, "warm_start_snapshot_job", seeds, interval_seconds,
+                      tables={"quarantine": snapshot_rejects(spark, base)})
 
 
 def running_health_job(spark: SparkSession, base: str) -> DataFrame:

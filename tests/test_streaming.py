@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pulsefold.plans import health, ingest, registry, text, windows
+from pulsefold.plans import archive, health, ingest, registry, text, windows
+from pulsefold.session import checkpoint_root
 from pulsefold.streaming import jobs, replay
 from sequential_fold import rows_to_state
 
@@ -213,3 +214,11 @@ def test_live_ticks_are_complete_however_long_they_take(spark, small_dir):
     ticks = replay.live_snapshot_ticks(spark, small_dir, interval_seconds=1, ticks=6).groupBy("snapshot_ts").agg(
         F.count_distinct("key").alias("n")).collect()
     assert len(ticks) >= 6 and {r["n"] for r in ticks} == {seeds}
+
+
+def test_warm_start_quarantines_invalid_snapshots(spark, odd_dir):
+    got = {r["component_id"] for r in replay.warm_start_snapshot_job(spark, odd_dir).collect()}
+    assert got == {r["component_id"] for r in archive.latest_archived_state(spark, odd_dir).collect()}
+    written = spark.read.parquet(f"{checkpoint_root(spark)}/warm_start_snapshot_job/*/out/quarantine")
+    rows = lambda df: sorted(map(repr, df.select("partition", "seq", "key", "value", "reason").collect()))
+    assert rows(written) and rows(written) == rows(ingest.snapshot_rejects(spark, odd_dir))
