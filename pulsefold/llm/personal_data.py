@@ -1,11 +1,11 @@
 """Find and mask personal data, and the terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Each
-value found is a protected entity. Words near its mentions may reveal it even
-where the value itself is masked: over the whole corpus, the information that a
-term gives about an entity (their pointwise mutual information) is compared with
-the information that the entity itself carries. Terms that give away at least
-`DISCLOSURE` of it are masked next to the entity too.
+value found is a protected entity. Other words may reveal it even where the
+value itself is masked: over all whole documents, the information that a term
+gives about an entity (their pointwise mutual information) is compared with the
+information that the entity itself carries. Terms that give away at least
+`DISCLOSURE` of it are masked wherever they occur.
 
 All steps are built-in column functions.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsefold.llm.decontamination import small_letters, words
+from pulsefold.llm.decontamination import NOT_IN_WORDS, small_letters, words
 from pulsefold.session import materialize
 
 #: Patterns by kind. Possessive parts and look-behinds keep them linear on long runs of one sort.
@@ -26,11 +26,12 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "term")
-#: Characters on either side of a mention in which terms are looked for.
-NEAR = 60
-#: Share of an entity's information that a term may give away, and the different mentions that must bear it out.
-DISCLOSURE, LEAST_MENTIONS = 0.9, 3
+#: Share of an entity's information that a term may give away, and the different texts that must bear it out:
+#: in one or two texts, every rare word goes together with the entity.
+DISCLOSURE, LEAST_TEXTS = 0.9, 3
 LEAST_TERM_LETTERS = 4
+#: Tables of at most so many rows are sent to all tasks, so that the texts they are joined to stay in place.
+FEW_ROWS = 100_000
 
 
 def _passes(value: Column) -> Column:
@@ -55,55 +56,98 @@ def _found(kind: str) -> Column:
 
     def entry(pair: Column, i: Column) -> Column:
         return F.struct(
-            F.lit(kind).alias("kind"), i.alias("place"), F.char_length(pair["gaps"]).alias("gap"), pair["values"].alias("value"),
-            F.right(pair["gaps"], F.lit(NEAR)).alias("before"))
+            F.lit(kind).alias("kind"), i.alias("place"), F.char_length(pair["gaps"]).alias("gap"), pair["values"].alias("value"))
 
     pairs = F.arrays_zip(gaps.alias("gaps"), values.alias("values"))
     needed = {"email": "@", "ip": ".", "phone": "+"}.get(kind, "")
     return F.when(F.contains("text", F.lit(needed)), F.transform(pairs, entry))
 
 
+def _text_key(text: str) -> Column:
+    """What tells a text from all others."""
+    return F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("text_key")
+
+
 def mentions(docs: DataFrame, text: str, keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The columns `keep` of `docs` with a `row` number, and the mentions in its texts.
+    """The columns `keep` of `docs` with a `row` number and a `text_key`, and the mentions in its texts.
 
-    Mentions have (row, kind, start, end, value, before, after), with offsets in
-    characters, the end exclusive, and up to `NEAR` characters of text around.
+    Mentions have (row, kind, start, end, value), with offsets in characters and
+    the end exclusive.
     """
     numbered = docs.withColumn("row", F.monotonically_increasing_id()).select(
-        "row", F.struct(*keep).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+        "row", F.struct(*keep).alias("doc"), _text_key(text), F.coalesce(F.col(text), F.lit("")).alias("text"))
     itself = F.array(F.struct(
         F.lit(None).cast("string").alias("kind"), F.lit(0).alias("place"), F.lit(0).alias("gap"),
-        F.lit(None).cast("string").alias("value"), F.lit(None).cast("string").alias("before")))
+        F.lit(None).cast("string").alias("value")))
     none = F.filter(itself, lambda x: F.lit(False))
     entries = F.concat(itself, *(F.coalesce(_found(kind), none) for kind in PATTERNS))
-    each = materialize(numbered.select("row", "doc", F.explode(F.filter(entries, lambda x: x["kind"].isNull() | (x["place"] > 0) | x["value"].isNotNull())).alias("at"))
-                       .select("row", F.when(F.col("at.kind").isNull(), F.col("doc")).alias("doc"), "at.*"))
+    each = materialize(numbered.select("row", "doc", "text_key", F.explode(F.filter(entries, lambda x: x["kind"].isNull() | (x["place"] > 0) | x["value"].isNotNull())).alias("at"))
+                       .select("row", F.when(F.col("at.kind").isNull(), F.col("doc")).alias("doc"),
+                               F.when(F.col("at.kind").isNull(), F.col("text_key")).alias("text_key"), "at.*"))
     order = Window.partitionBy("row", "kind").orderBy("place")
     length = F.coalesce(F.char_length("value"), F.lit(0))
-    placed = each.filter("kind is not null").select(
-        "row", "kind", "value", "before", F.sum(F.col("gap") + length).over(order).alias("end"), F.lead("before").over(order).alias("next"),
-        F.lead("gap").over(order).alias("next_gap"))
+    placed = each.filter("kind is not null").select("row", "kind", "value", F.sum(F.col("gap") + length).over(order).alias("end"))
     found = placed.filter("value is not null").filter(_passes(F.col("value"))).select(
-        "row", "kind", (F.col("end") - F.char_length("value")).alias("start"), "end", "value", "before",
-        F.when(F.col("next_gap") <= NEAR, F.col("next")).otherwise("").alias("after"))
-    return each.filter("kind is null").select("row", "doc.*"), found
+        "row", "kind", (F.col("end") - F.char_length("value")).alias("start"), "end", "value")
+    return each.filter("kind is null").select("row", "text_key", "doc.*"), found
+
+
+def _beside(table: DataFrame) -> DataFrame:
+    """A materialized table, to be sent to all tasks if it is small."""
+    return F.broadcast(table) if table.count() <= FEW_ROWS else table
+
+
+def _texts(docs: DataFrame, text: str, keys: DataFrame) -> DataFrame:
+    """Each different text of `docs` that has one of the materialized `keys`, once: (text_key, text)."""
+    texts = docs.select(_text_key(text), F.col(text).alias("text"))
+    return texts.join(_beside(keys), "text_key", "left_semi").dropDuplicates(["text_key"])
+
+
+def _terms(text: str) -> Column:
+    """The different words of a text that are long enough for a term."""
+    return F.filter(F.array_distinct(words(text)), lambda word: F.length(word) >= LEAST_TERM_LETTERS)
 
 
-def revealing_terms(docs: DataFrame, text: str, found: DataFrame) -> DataFrame:
-    """The terms that give an entity away: (entity, term, disclosed).
+def revealing_terms(docs: DataFrame, text: str, rows: DataFrame, found: DataFrame) -> DataFrame | None:
+    """The terms that give an entity away, or None if no entity is in enough texts.
 
-    Different mentions count once each, so that copies of one text prove nothing.
+    Terms and entities are counted by the documents that hold them. Only different
+    texts bear a term out, so that copies of one text prove nothing.
     """
-    near = found.select(F.concat_ws(":", "kind", F.lower("value")).alias("entity"), F.concat_ws(" ", "before", "after").alias("near")).distinct()
-    terms = near.select("entity", F.explode(F.array_distinct(words("near"))).alias("term")).filter(F.length("term") >= LEAST_TERM_LETTERS)
-    together = materialize(terms.groupBy("entity", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= LEAST_MENTIONS))
-    entities = near.groupBy("entity").agg(F.count("*").alias("entity_count"))
-    counts = docs.select(F.explode(F.array_distinct(words(text))).alias("term")).groupBy("term").agg(F.count("*").alias("term_count"))
+    entity = F.concat_ws(":", "kind", F.lower("value")).alias("entity")
+    holding = materialize(found.select("row", entity).distinct().join(rows.select("row", "text_key"), "row")
+                          .groupBy("entity", "text_key").agg(F.count("*").alias("copies")))
+    entities = materialize(holding.groupBy("entity").agg(F.sum("copies").alias("entity_count"), F.count("*").alias("texts"))
+                           .filter(F.col("texts") >= LEAST_TEXTS).drop("texts"))
+    if entities.isEmpty():
+        return None
+    holding = materialize(holding.join(entities, "entity", "left_semi"))
+    terms = _texts(docs, text, materialize(holding.select("text_key").distinct())).select("text_key", F.explode(_terms("text")).alias("term"))
+    together = materialize(terms.join(holding, "text_key").groupBy("entity", "term").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
+                           .filter(F.col("texts") >= LEAST_TEXTS))
+    counts = docs.select(F.explode(_terms(text)).alias("term")).groupBy("term").agg(F.count("*").alias("term_count"))
     total = F.lit(docs.count())
     information = F.log(total / F.col("entity_count"))
-    mutual = F.log(F.col("both") * total / (F.col("entity_count") * F.greatest("term_count", "both")))
-    return together.join(entities, "entity").join(counts, "term").select(
-        "entity", "term", F.when(information > 0, mutual / information).alias("disclosed")).filter(F.col("disclosed") >= DISCLOSURE)
+    mutual = F.log(F.col("both") * total / (F.col("entity_count") * F.col("term_count")))
+    return together.join(entities, "entity").join(counts, "term").filter(
+        (information > 0) & (mutual / information >= DISCLOSURE)).select("term").distinct()
+
+
+def places_of_terms(docs: DataFrame, text: str, terms: DataFrame) -> DataFrame:
+    """Every place of the materialized `terms` as whole words in the different texts: (text_key, start, end)."""
+    held = docs.select(_text_key(text), F.explode(_terms(text)).alias("term")).join(_beside(terms), "term")
+    held = materialize(held.groupBy("text_key").agg(F.array_join(F.collect_set("term"), "|").alias("terms")))
+    in_word = f"[^{NOT_IN_WORDS[1:-1]}"
+    pattern = F.concat(F.lit(f"(?<!{in_word})(?:"), "terms", F.lit(f")(?!{in_word})"))
+    texts = _texts(docs, text, held.select("text_key")).join(held, "text_key").select(
+        "text_key", small_letters(F.col("text")).alias("text"), pattern.alias("pattern"))
+    sizes = lambda parts: F.transform(parts, F.char_length)
+    pairs = F.arrays_zip(
+        sizes(F.split("text", F.col("pattern"), -1)).alias("gap"), sizes(F.regexp_extract_all("text", F.col("pattern"), F.lit(0))).alias("length"))
+    order = Window.partitionBy("text_key").orderBy("place")
+    return texts.select("text_key", F.posexplode(pairs).alias("place", "at")).filter("at.length is not null").select(
+        "text_key", F.col("at.length").alias("length"), F.sum(F.col("at.gap") + F.col("at.length")).over(order).alias("end")).select(
+        "text_key", (F.col("end") - F.col("length")).alias("start"), "end")
 
 
 def personal_data(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -115,23 +159,21 @@ def personal_data(docs: DataFrame, text: str = "text", keep: list[str] | None =
     """
     rows, found = mentions(docs, text, keep or docs.columns)
     found = materialize(found)
-    revealing = revealing_terms(docs, text, found)
-    entity = F.concat_ws(":", "kind", F.lower("value"))
-    near = found.withColumn("entity", entity).join(revealing, "entity")
-    sides = near.select("row", "term", F.explode(F.array(
-        F.struct((F.col("start") - F.char_length("before")).alias("at"), F.col("before").alias("text")),
-        F.struct(F.col("end").alias("at"), F.col("after").alias("text")))).alias("side")).select("row", "term", "side.at", small_letters(F.col("side.text")).alias("text"))
-    places = sides.filter("text != ''").withColumn("i", F.explode(F.sequence(F.lit(1), F.char_length("text"))))
-    same = F.col("term") == F.expr("substring(text, i, char_length(term))")
-    alone = ~F.expr("concat(if(i > 1, substring(text, i - 1, 1), ' '), substring(text, i + char_length(term), 1))").rlike("[a-z0-9]")
-    terms = places.filter(same & alone).select(
-        "row", F.lit("term").alias("kind"), (F.col("at") + F.col("i") - 1).alias("start"),
-        (F.col("at") + F.col("i") - 1 + F.char_length("term")).alias("end")).distinct()
+    spans = found.select("row", "kind", "start", "end")
+    revealing = revealing_terms(docs, text, rows, found)
+    revealing = revealing and materialize(revealing)
+    if revealing and not revealing.isEmpty():
+        places = materialize(places_of_terms(docs, text, revealing))
+        terms = rows.select("row", "text_key").join(_beside(places), "text_key").select("row", F.lit("term").alias("kind"), "start", "end")
+        # Terms inside a mention are masked with it.
+        before = Window.partitionBy("row").orderBy("start")
+        reach = F.max(F.when(F.col("kind") != "term", F.col("end"))).over(before)
+        spans = spans.union(terms).withColumn("reach", reach).filter("kind != 'term' or reach is null or start >= reach").drop("reach")
     kind = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
-    spans = found.select("row", "kind", "start", "end").union(terms).groupBy("row").agg(
+    spans = spans.groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct(kind.alias("kind"), F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end")))).alias("found"))
     none = F.array().cast("array<struct<kind:int,start:int,end:int>>")
-    return rows.join(spans, "row", "left").withColumn("found", F.coalesce("found", none)).drop("row")
+    return rows.join(spans, "row", "left").withColumn("found", F.coalesce("found", none)).drop("row", "text_key")
 
 
 def masked(text: str = "text", found: str = "found") -> Column:

@@ -47,6 +47,17 @@ def test_terms_that_reveal_an_address(spark):
     assert out[12] == rows[7][1] and out[90] == "copy [EMAIL]"
 
 
+def test_revealing_terms_are_masked_wherever_they_occur(spark):
+    far = " and so on" * 20
+    rows = [(i, f"Zorblatt{far} {i} mail jim@example.org{far} zorblatt, Zorblatté éZORBLATT.") for i in range(10)]
+    rows += [(10 + i, f"mail and other things {i}") for i in range(60)] + [(90, "😀 the zorblatt"), (91, "😀 the zorblatt"), (92, None)]
+    rows += [(100 + i, "copied quixotic ann@example.com") for i in range(5)]
+    out = {r["doc_id"]: r["text"] for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", masked().alias("text")).collect()}
+    assert len(out) == len(rows) and out[90] == out[91] == "😀 the [TERM]" and out[92] is None
+    assert out[3] == f"[TERM]{far} 3 mail [EMAIL]{far} [TERM], [TERM] [TERM]."
+    assert out[12] == "mail and other things 2" and out[101] == "copied quixotic [EMAIL]"
+
+
 @pytest.mark.parametrize("table", ["odd", "sf0.01"])
 def test_tables(spark, table):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], table, "documents.parquet"))
