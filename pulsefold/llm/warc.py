@@ -2,11 +2,14 @@
 
 Every task writes one file, and every file is a partition to read. The reader
 parses a record's headers first; a record that pushed-down filters rule out, and
-every payload if none is asked for, is skipped without being read.
+every payload if none is asked for, is skipped without being read. Archives of
+other origin may be compressed (`.warc.gz`) and hold records of any type.
 """
 
 from __future__ import annotations
 
+import gzip
+import io
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, EqualTo, InputPartition, WriterCommitMessage
 
-from pulsefold.session import run_folder
+from pulsefold.session import materialize, run_folder
 
 SCHEMA = ("record_id string, record_type string, target_uri string, payload_digest string, refers_to string, "
           "payload_bytes long, payload binary")
@@ -26,6 +29,8 @@ HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_ur
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Payloads of fewer bytes are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 1000
+#: Repeated payloads that every executor is told of, about 100 bytes each. If there are more, pages are joined to them.
+TOLD_COPIES = 500_000
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -100,40 +105,37 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[ArchiveFile]:
         system, folder = _open(self.folder)
         files = system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-        return [ArchiveFile(x.path) for x in files if x.base_name.endswith(".warc") and not x.base_name.startswith(".")] or [ArchiveFile("")]
+        return [ArchiveFile(x.path) for x in files if x.base_name.endswith((".warc", ".warc.gz")) and not x.base_name.startswith(".")] or [ArchiveFile("")]
 
     def read(self, partition: ArchiveFile) -> Iterator[tuple]:
         if not partition.path:
             return
         system, _ = _open(self.folder)
         with system.open_input_file(partition.path) as raw:
-            size, at = raw.size(), 0
-            while at < size:
-                headers, start = _headers(raw, at)
-                length = int(headers["content-length"])
-                at = start + length + 4
+            file = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else io.BufferedReader(raw)
+            while headers := _headers(file):
+                start, length = file.tell(), int(headers["content-length"])
                 values = {column: headers.get(name.lower()) for column, name in HEADERS.items()}
-                if any(values[column] != value for column, value in self.wanted.items()):
-                    continue
-                http, body = _headers(raw, start)
-                payload = None
-                if self.payloads and values["record_type"] != "revisit":
-                    raw.seek(body)
-                    payload = raw.read(start + length - body)
-                yield (*values.values(), int(http.get("content-length", 0)), payload)
-
-
-def _headers(file, at: int, step: int = 1024) -> tuple[dict[str, str], int]:
-    """The headers that start at a place of a file, by small-letter name, and where they end."""
-    file.seek(at)
-    text = b""
-    while (end := text.find(b"\r\n\r\n")) < 0:
-        more = file.read(step)
-        if not more:
-            raise ValueError(f"a record's headers at byte {at} don't end")
-        text += more
-    lines = (line.partition(":") for line in text[:end].decode().split("\r\n")[1:])
-    return {name.lower(): value.strip() for name, _, value in lines}, at + end + 4
+                if all(values[column] == value for column, value in self.wanted.items()):
+                    http = _headers(file) if headers.get("content-type", "").startswith("application/http") else {}
+                    left = start + length - file.tell()
+                    payload = file.read(left) if self.payloads and values["record_type"] != "revisit" else None
+                    yield (*values.values(), int(http.get("content-length", left)), payload)
+                file.seek(start + length)
+
+
+def _headers(file) -> dict[str, str]:
+    """The headers that come next in a file, by small-letter name; none at its end."""
+    first = file.readline()
+    while first in (b"\r\n", b"\n"):
+        first = file.readline()
+    found = {}
+    while first and (line := file.readline()) not in (b"\r\n", b"\n"):
+        if not line:
+            raise ValueError("a record's headers don't end")
+        name, _, value = line.decode("utf-8", "replace").partition(":")
+        found[name.strip().lower()] = value.strip()
+    return found
 
 
 class WarcDataSource(DataSource):
@@ -170,6 +172,9 @@ def archive_records(pages: DataFrame, page_id: str = "page_id", url: str = "url"
     pages = pages.select(F.col(page_id).alias("id"), F.col(url).alias("target_uri"), payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     large = F.octet_length("payload") >= LEAST_REVISIT_BYTES
     last = pages.filter(large).groupBy("digest").agg(F.max("id").alias("last"), F.count("*").alias("copies")).filter("copies > 1")
+    last = materialize(last)
+    if last.count() <= TOLD_COPIES:
+        last = F.broadcast(last)  # payloads stay where they are
     revisit = F.coalesce(F.col("last") != F.col("id"), F.lit(False))
     name = lambda column: F.concat(F.lit("<urn:page:"), F.col(column), F.lit(">"))
     return pages.join(last, "digest", "left").select(

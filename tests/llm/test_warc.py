@@ -1,5 +1,6 @@
 """Pages written to web archives and read back."""
 
+import gzip
 import hashlib
 import os
 
@@ -25,6 +26,23 @@ def test_round_trip_and_filters(spark, tmp_path):
     assert spark.read.format("warc").load(str(tmp_path / "b")).count() == 0
 
 
+@pytest.mark.parametrize("name", ["crawl.warc", "crawl.warc.gz"])
+def test_archives_of_other_origin(spark, tmp_path, name):
+    """Records made up for the test: a description of the archive, a plain file, and a request with its response."""
+    blocks = [("warcinfo", "application/warc-fields", b"software: x\r\n"), ("resource", "text/plain", b"a\r\n\r\nb"), ("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: x\r\n\r\n"),
+              ("response", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nX: \xff\r\n\r\n" + b"page" * 5000), ("metadata", "text/plain", b"")]
+    pack = gzip.compress if name.endswith(".gz") else bytes
+    with open(tmp_path / name, "wb") as file:
+        for i, (kind, content, block) in enumerate(blocks):
+            head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{i}>\r\nContent-Type: {content}\r\nContent-Length: {len(block)}\r\n\r\n"
+            file.write(pack(head.encode() + block + b"\r\n\r\n"))
+    warc.register(spark)
+    records = spark.read.format("warc").load(str(tmp_path))
+    got = [(r["record_type"], bytes(r["payload"])) for r in records.orderBy("record_id").collect()]
+    assert got == [(kind, block.split(b"\r\n\r\n", 1)[-1] if kind in ("request", "response") else block) for kind, _, block in blocks]
+    assert [r["payload_bytes"] for r in records.filter("record_type = 'response'").collect()] == [20000]
+
+
 @pytest.mark.parametrize("table", ["odd", "sf0.01"])
 def test_tables(spark, table):
     base = os.path.join(os.environ["TEST_DATA_DIR"], table)
