@@ -2,8 +2,8 @@
 
 Texts repeat their words, so the merges need not run per occurrence: the
 corpus is split into words in Spark, each frequent distinct word is encoded
-once, and the ids are joined back in the order of the words. Decoding joins
-each id with its piece.
+once, and the ids are joined back in the order of the words. Decoding looks
+each id's piece up in a table of the vocabulary.
 
 The joined table is held to `table_words` entries, the most frequent words of
 the corpus, because it is sent to every executor. A rarer word is encoded where
@@ -121,13 +121,27 @@ def _counted(counts: Counter) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(often.keys(), pa.string()), pa.array(often.values(), pa.int64())], ["word", "n"])
 
 
-def encode(docs: DataFrame, spec: str, text: str = "text", table_words: int = TABLE_WORDS) -> DataFrame:
+class Pieces:
+    """The pieces of a tokenizer by id."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        size = max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
+        self.table = np.array([tokenizer.id_to_token(i) or "" for i in range(size)], object)
+
+    def join(self, packed: bytes) -> str:
+        return " ".join(self.table[np.frombuffer(packed, "<u4")])
+
+
+def encode(docs: DataFrame, spec: str, text: str = "text", table_words: int = TABLE_WORDS, decoded: bool = False) -> DataFrame:
     """Add `token_ids`: the ids of each whole text as little-endian unsigned 32-bit integers.
 
     `spec` is the tokenizer's JSON. Ids equal the tokenizer's own without added
     special tokens. A null or empty text, or one of white space only, has no
     ids. Strings of special tokens inside a text become those tokens. Repeated
     rows and other columns stay as they are.
+
+    With `decoded`, that column of `decode` is added in the same step, so that
+    each task needs one tokenizer instead of two.
     """
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(spec)
@@ -142,10 +156,10 @@ def encode(docs: DataFrame, spec: str, text: str = "text", table_words: int = TA
     encoded = frequent.repartition("word").select("word", encode_words("word").alias("ids"))
     table = context.broadcast({word: bytes(ids) for word, ids in encoded.collect()})
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
     def encode_text(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(shared.value)
-        special, ids = _special_tokens(tokenizer), WordIds(table.value, tokenizer)
+        special, ids, pieces = _special_tokens(tokenizer), WordIds(table.value, tokenizer), Pieces(tokenizer) if decoded else None
 
         def one(value: str) -> bytes:
             if "<" in value and special.search(value):
@@ -153,9 +167,12 @@ def encode(docs: DataFrame, spec: str, text: str = "text", table_words: int = TA
             return ids.join(split_words(value, tokenizer))
 
         for batch in texts:
-            yield pa.array([one(value.as_py() or "") for value in batch], pa.binary())
+            packed = [one(value.as_py() or "") for value in batch]
+            joined = list(map(pieces.join, packed)) if decoded else [None] * len(packed)
+            yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(joined, pa.string())], ["ids", "decoded"])
 
-    return docs.withColumn("token_ids", encode_text(text))
+    encoded = docs.withColumn("token_ids", encode_text(text))
+    return encoded.withColumns({"token_ids": F.col("token_ids.ids")} | ({"decoded": F.col("token_ids.decoded")} if decoded else {}))
 
 
 def decode(docs: DataFrame, spec: str, ids: str = "token_ids") -> DataFrame:
@@ -167,11 +184,9 @@ def decode(docs: DataFrame, spec: str, ids: str = "token_ids") -> DataFrame:
 
     @F.arrow_udf("string")
     def join_pieces(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(shared.value)
-        size = max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
-        pieces = np.array([tokenizer.id_to_token(i) or "" for i in range(size)], object)
+        pieces = Pieces(load_tokenizer(shared.value))
         for batch in packed:
-            yield pa.array([" ".join(pieces[np.frombuffer(x.as_py() or b"", "<u4")]) for x in batch], pa.string())
+            yield pa.array([pieces.join(x.as_py() or b"") for x in batch], pa.string())
 
     return docs.withColumn("decoded", join_pieces(ids))
 
@@ -190,7 +205,7 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, for every document."""
     spec = read_spec()
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
-    return decode(encode(docs, spec), spec).select(
+    return encode(docs, spec, decoded=True).select(
         "doc_id",
         token_count().alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

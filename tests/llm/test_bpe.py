@@ -11,7 +11,9 @@ from pulsefold.llm import bpe
 def check(docs):
     spec = bpe.read_spec()
     tokenizer = bpe.load_tokenizer(spec)
-    for row in bpe.decode(bpe.encode(docs, spec, table_words=500), spec).collect():
+    apart = bpe.decode(bpe.encode(docs, spec, table_words=500), spec).collect()
+    assert sorted(map(repr, bpe.encode(docs, spec, table_words=500, decoded=True).collect())) == sorted(map(repr, apart))
+    for row in apart:
         ids = tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == ids, row["text"]
         assert row["decoded"] == tokenizer.decode(ids, skip_special_tokens=False)
