@@ -97,27 +97,30 @@ class Groups:
     links: np.ndarray
 
 
-def closed_groups(v: Vocabularies, a: np.ndarray, b: np.ndarray, a_counts: np.ndarray, b_counts: np.ndarray) -> Iterator[Groups]:
+def closed_groups(v: Vocabularies, a: np.ndarray, b: np.ndarray, a_counts: np.ndarray, b_counts: np.ndarray, texts: bool = True) -> Iterator[Groups]:
     """The groups of several texts whose tokens follow each other in `a` and `b`.
 
-    Each text has so many tokens of both, and these spell the same bytes.
+    Each text has so many tokens of both, and these spell the same bytes. The groups' text may be left out.
     """
-    ends = a_ends, b_ends = np.cumsum(v.sizes[0][a]), np.cumsum(v.sizes[1][b])
-    cuts = tuple(np.isin(mine, other, assume_unique=True) for mine, other in (ends, ends[::-1]))
-    # Between two neighbouring ends of any kind lies one link.
-    link_ends = np.unique(np.concatenate(ends))
+    a_ends, b_ends = np.cumsum(v.sizes[0][a]), np.cumsum(v.sizes[1][b])
+    near = np.searchsorted(b_ends, a_ends)
+    a_cuts, b_cuts = b_ends[near] == a_ends, np.zeros(len(b), bool)
+    b_cuts[near[a_cuts]] = True
+    # Between two neighbouring ends of any kind lies one link. Sorting merges two ordered runs.
+    link_ends = np.sort(np.concatenate([a_ends, b_ends[~b_cuts]]), kind="stable")
     links = a[np.searchsorted(a_ends, link_ends)] * len(v.sizes[1]) + b[np.searchsorted(b_ends, link_ends)]
-    # A group's tokens of A come first, then those of B.
-    a_closed, b_closed = (np.append(0, np.flatnonzero(cut) + 1) for cut in cuts)
-    names = np.empty(len(a) + len(b), object)
-    names[np.arange(len(a)) + b_closed[np.cumsum(cuts[0]) - cuts[0]]] = v.names[0][cuts[0].astype(int), a]
-    names[np.arange(len(b)) + a_closed[np.cumsum(cuts[1]) - cuts[1] + 1]] = v.names[1][cuts[1].astype(int), b]
+    a_closed, b_closed = (np.append(0, np.flatnonzero(cuts) + 1) for cuts in (a_cuts, b_cuts))
     a_last, b_last = np.cumsum(a_counts), np.cumsum(b_counts)
-    text_ends = np.append(0, a_ends)[a_last]
-    link_last, group_last = np.searchsorted(link_ends, text_ends, "right"), np.searchsorted(a_closed, a_last)
+    if texts:
+        # A group's tokens of A come first, then those of B.
+        names = np.empty(len(a) + len(b), object)
+        names[np.arange(len(a)) + b_closed[np.cumsum(a_cuts) - a_cuts]] = v.names[0][a_cuts.astype(int), a]
+        names[np.arange(len(b)) + a_closed[np.cumsum(b_cuts) - b_cuts + 1]] = v.names[1][b_cuts.astype(int), b]
+    link_last, group_last = np.searchsorted(link_ends, np.append(0, a_ends)[a_last], "right"), np.searchsorted(a_closed, a_last)
     token = link = group = 0
     for next_token, next_link, next_group in zip((a_last + b_last).tolist(), link_last.tolist(), group_last.tolist(), strict=True):
-        yield Groups("".join(names[token:next_token].tolist())[:-1], next_group - group, links[link:next_link])
+        text = "".join(names[token:next_token].tolist())[:-1] if texts else ""
+        yield Groups(text, next_group - group, links[link:next_link])
         token, link, group = next_token, next_link, next_group
 
 
@@ -254,7 +257,7 @@ def joined_ranges(ranges: DataFrame, spec, parts: int) -> DataFrame:
     return fragments
 
 
-def _closed(batches: Iterator[pa.RecordBatch], v: Vocabularies) -> Iterator[tuple[pa.RecordBatch, list[Groups]]]:
+def _closed(batches: Iterator[pa.RecordBatch], v: Vocabularies, texts: bool = True) -> Iterator[tuple[pa.RecordBatch, list[Groups]]]:
     """Batches of texts with their groups; a text starts where both sides do, so its head is whole groups."""
     for batch in batches:
         sizes = pa.compute.binary_length(batch.column("head_a")).to_numpy(zero_copy_only=False)
@@ -264,7 +267,7 @@ def _closed(batches: Iterator[pa.RecordBatch], v: Vocabularies) -> Iterator[tupl
                 continue
             part = batch.slice(step[0], len(step))
             a, b = ([_unpack(x) for x in part.column(c).to_pylist()] for c in ("head_a", "head_b"))
-            heads = closed_groups(v, np.concatenate(a), np.concatenate(b), np.array(list(map(len, a))), np.array(list(map(len, b))))
+            heads = closed_groups(v, np.concatenate(a), np.concatenate(b), np.array(list(map(len, a))), np.array(list(map(len, b))), texts)
             bodies = zip(*(part.column(c).to_pylist() for c in ("groups", "n_groups", "links")), strict=True)
             yield part, [joined([head, Groups(text, n, np.frombuffer(links, np.int64))]) if n else head
                          for head, (text, n, links) in zip(heads, bodies, strict=True)]
@@ -276,7 +279,7 @@ def pair_documents(texts: DataFrame, spec) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = load_vocabularies(*spec.value)
         held, size = [], 0
-        for _, groups in _closed(batches, v):
+        for _, groups in _closed(batches, v, texts=False):
             pairs = np.concatenate([np.unique(g.links) for g in groups])
             held.append(np.unique(pairs, return_counts=True))
             size += len(held[-1][0])
@@ -302,7 +305,7 @@ def _rare_sums(texts: DataFrame, spec, table, pairs: DataFrame) -> DataFrame:
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v, known = load_vocabularies(*spec.value), table.value[0]
-        for batch, groups in _closed(batches, v):
+        for batch, groups in _closed(batches, v, texts=False):
             for row, g in zip(batch.column("row").to_pylist(), groups, strict=True):
                 pair, times = np.unique(g.links[~np.isin(g.links, known)], return_counts=True)
                 if len(pair):
@@ -356,14 +359,15 @@ def align_tokens(docs: DataFrame, byte_spec: str, piece_model: bytes, key: str =
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v, (known, counts, best) = load_vocabularies(*spec.value), table.value
         for batch, groups in _closed(batches, v):
-            sizes = np.array([len(g.links) for g in groups])
-            links, owner = np.concatenate([g.links for g in groups]), np.repeat(np.arange(len(groups)), sizes)
+            sizes, links = np.array([len(g.links) for g in groups]), np.concatenate([g.links for g in groups])
+            last = np.cumsum(sizes)
             at = np.searchsorted(known, links)
             at[at == len(known)] = 0
             found = known[at] == links if len(known) else np.zeros(len(links), bool)
-            totals = np.zeros((2, len(groups)), np.int64)
-            np.add.at(totals[0], owner[found], best[at[found]])
-            np.add.at(totals[1], owner[found], counts[at[found]])
+            totals = []
+            for each in (best, counts):
+                running = np.append(0, np.cumsum(np.where(found, each[at], 0) if len(known) else found, dtype=np.int64))
+                totals.append(running[last] - running[last - sizes])
             rare = [np.nan_to_num(batch.column(c).to_numpy(zero_copy_only=False)).astype(np.int64) for c in ("rare_best", "rare_sum")]
             columns = [pa.array([g.text for g in groups]), pa.array([g.count for g in groups], pa.int64()), pa.array(sizes, pa.int64()),
                        pa.array(totals[0] + rare[0]), pa.array(totals[1] + rare[1])]
