@@ -52,37 +52,6 @@ def decided_status(kids) -> str | None:
     return "OK" if statuses == {"OK"} else None
 
 
-def apply_report_at(state: dict, subcomponent_id, status, seq: int) -> dict:
-    """Fold the report at offset ``seq``, where reports may come in any order.
-
-    Every child keeps the offsets of its first and last report: it has the status of
-    its last one, and added children stand in the order of their first, as if all had
-    come in order.  The parent follows from the children, except where it keeps an
-    earlier verdict; if an older report came in since that verdict, the verdict may be
-    another, and ``unsettled`` is true until the children decide again.
-    """
-    kids = state["subcomponents"]
-    spans = state.setdefault("offsets", [[-1, -1] for _ in kids])
-    for kid, span in zip(kids, spans):
-        if kid[0] is not None and kid[0] == subcomponent_id:
-            if seq > span[1]:
-                kid[1], span[1] = status, seq
-            span[0] = min(span[0], seq)
-            break
-    else:
-        kids.append([subcomponent_id, status])
-        spans.append([seq, seq])
-    older = seq < state.get("last_seq", -1)
-    if older:
-        order = sorted(range(len(kids)), key=lambda i: spans[i][0])
-        state["subcomponents"], state["offsets"] = [kids[i] for i in order], [spans[i] for i in order]
-    state["last_seq"] = max(seq, state.get("last_seq", -1))
-    decided = decided_status(kids)
-    state["component_status"] = decided or state["component_status"]
-    state["unsettled"] = decided is None and (older or state.get("unsettled", False))
-    return state
-
-
 def to_columns(component_id, state: dict) -> dict:
     return {
         "component_id": component_id,

@@ -59,9 +59,13 @@ def component_status_history(spark: SparkSession, base: str, chunk_size: int = D
 
 def parent_history(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Parent status right after each report, with the status before it (no child lists)."""
-    seeds = default_seeds(chunk_size=chunk_size)
-    rows = with_parent(annotate(keyed_reports(spark, base), KEY, seeds), KEY)
-    rows = rows.select("component_id", "seq", "ts", "component_status", "_s_parent", "_chunk")
+    return parents_of(annotate(keyed_reports(spark, base), KEY, default_seeds(chunk_size=chunk_size)))
+
+
+def parents_of(annot: DataFrame, *extra: str) -> DataFrame:
+    """Parent status right after and before each annotated report, with ``extra`` columns of it."""
+    rows = with_parent(annot, KEY)
+    rows = rows.select("component_id", "seq", "ts", "subcomponent_id", "component_status", "_s_parent", "_chunk", *extra)
     rows = running(
         rows, KEY, "seq", [Running("_prev_status", F.col("component_status"), "last")], inclusive=False
     )
@@ -96,6 +100,23 @@ def ko_episodes(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_
     )
 
 
+def ko_alerts(annot: DataFrame, seeds: Seeds) -> DataFrame:
+    """An alert for every change of a component to or from KO, with the child that caused it
+    and, where it became KO, the children that fail right after that report."""
+    changes = parents_of(annot).filter(
+        ~F.col("component_status").eqNullSafe(F.col("from_status")) & ((F.col("component_status") == "KO") | (F.col("from_status") == "KO")))
+    alerts = materialize(changes.select(
+        "component_id", F.col("seq").alias("_probe_seq"), "ts", F.when(F.col("component_status") == "KO", "opened").otherwise("closed").alias("alert"),
+        F.col("component_status").alias("new_status"), F.col("subcomponent_id").alias("caused_by")))
+    # Child lists are only built where a component became KO.
+    opened = states_at(annot, alerts.filter("alert = 'opened'"), KEY, seeds)
+    failing = F.transform(F.filter("subcomponents", lambda c: c["status"] == "KO"), lambda c: c["subcomponent_id"])
+    none = F.array().cast("array<string>")
+    return opened.withColumn("failing_children", failing).drop("subcomponents").unionByName(
+        alerts.filter("alert = 'closed'").withColumn("failing_children", none)).select(
+        "component_id", F.col("_probe_seq").alias("seq"), "ts", "alert", "new_status", "caused_by", "failing_children")
+
+
 def latest_child_status(spark: SparkSession, base: str) -> DataFrame:
     """Last-arrived status of every reported child, with report count and first/last arrival."""
     return keyed_reports(spark, base).groupBy("component_id", "subcomponent_id").agg(

@@ -105,13 +105,38 @@ def late_report_filter(spark: SparkSession, base: str, seconds: int = WINDOW_SEC
                        lateness_hours: int = LATENESS_HOURS, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Reports too late for their window: it ended at or before the partition's stream
     time (greatest earlier timestamp of the partition) minus the lateness bound."""
-    r = with_chunk(keyed_reports(spark, base).select("partition", "seq", "component_id", "ts"), "seq", chunk_size)
-    r = running(r, ["partition"], "seq", [Running("stream_time", F.col("ts"), "max")], inclusive=False)
-    r = with_window(r, seconds)
-    late = (F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")) <= (
-        F.col("stream_time") - F.expr(f"INTERVAL {lateness_hours} HOURS")
-    )
-    return r.filter(late).select("partition", "seq", "component_id", "ts", "window_start", "stream_time")
+    r = keyed_reports(spark, base).select("partition", "seq", "component_id", "ts")
+    return with_lateness(r, seconds, lateness_hours, chunk_size).filter("late").select(
+        "partition", "seq", "component_id", "ts", "window_start", "stream_time")
+
+
+def with_lateness(reports: DataFrame, seconds: int = WINDOW_SECONDS, lateness_hours: int = LATENESS_HOURS,
+                  chunk_size: int = DEFAULT_CHUNK_SIZE, before: str | None = None) -> DataFrame:
+    """Add ``window_start``, ``stream_time`` (the partition's greatest time at earlier offsets) and ``late``.
+
+    ``before`` names a column with the partition's greatest time before all of these reports.
+    """
+    r = with_chunk(reports, "seq", chunk_size)
+    r = running(r, ["partition"], "seq", [Running("stream_time", F.col("ts"), "max")], inclusive=False).drop("_chunk")
+    if before:
+        r = r.withColumn("stream_time", F.greatest("stream_time", before)).drop(before)
+    late = (F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")) <= (F.col("stream_time") - F.expr(f"INTERVAL {lateness_hours} HOURS"))
+    return with_window(r, seconds).withColumn("late", F.coalesce(late, F.lit(False)))
+
+
+def window_corrections(reports: DataFrame, late: DataFrame, published: DataFrame) -> DataFrame:
+    """The right state of every published window that is wrong or missing because its ``late`` reports were dropped.
+
+    Only windows with late reports are computed again, from all of their ``reports``.
+    """
+    touched = late.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_late_reports"))
+    right = health_per_window(with_window(reports).join(touched, GROUP, "left_semi").drop("window_start"))
+    old = published.select(*GROUP, F.struct("component_status", "subcomponents").alias("_old"))
+    compared = right.join(touched, GROUP).join(old, GROUP, "left")
+    same = F.struct("component_status", "subcomponents").eqNullSafe(F.col("_old"))
+    return compared.filter(~same).select(
+        *GROUP, "window_end", "component_status", "subcomponents", F.col("_old.component_status").alias("published_status"), "n_late_reports"
+    ).select("component_id", "window_start", "window_end", "component_status", "subcomponents", "published_status", "n_late_reports")
 
 
 def windowed_status_counts(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:

@@ -40,6 +40,9 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 
+#: Headers of a topic's records, named by partition and offset.
+HEADERS_SCHEMA = "topic string, partition int, offset long, headers array<struct<key:string,value:binary>>"
+
 REGISTRY_SCHEMA = T.StructType(
     [
         T.StructField("component_id", T.StringType()),

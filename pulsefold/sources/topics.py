@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.functions.codec import utf8_text
-from pulsefold.schema import REGISTRY_SCHEMA, TOPIC_SCHEMA
+from pulsefold.schema import HEADERS_SCHEMA, REGISTRY_SCHEMA, TOPIC_SCHEMA
 
 
 def table_path(base: str, name: str) -> str:
@@ -28,20 +28,7 @@ def read_topic(spark: SparkSession, path: str, fmt: str = "parquet", options: di
     reader = spark.read
     if fmt == "kafka":
         return reader.format("kafka").options(**(options or {})).load().select(*TOPIC_SCHEMA.names)
-    return with_parallelism_floor(reader.format(fmt).schema(TOPIC_SCHEMA).options(**(options or {})).load(path))
-
-
-def with_parallelism_floor(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores.
-
-    Parsing payloads is CPU-bound; a dump stored as one or two row groups would
-    otherwise be parsed by one or two tasks.  Large inputs have many splits and
-    are returned unchanged (no extra shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return reader.format(fmt).schema(TOPIC_SCHEMA).options(**(options or {})).load(path)
 
 
 def stream_topic(
@@ -78,5 +65,10 @@ def distinct_records(df: DataFrame, partition_col: str = "partition", seq_col: s
     return df.dropDuplicates([partition_col, seq_col])
 
 
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Record headers that were exported apart from their records."""
+    return spark.read.schema(HEADERS_SCHEMA).parquet(path)
+
+
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REGISTRY_SCHEMA).parquet(path)

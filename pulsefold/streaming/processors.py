@@ -1,10 +1,8 @@
 """Stateful streaming operators (``transformWithStateInPandas`` processors).
 
-Processors get every record once: the jobs remove exported copies before, by
-exact (partition, offset).  No record is skipped for coming after a later one.
-Inside a micro-batch a key's rows are sorted by (partition, offset); across
-micro-batches the health folds keep offsets in their state, so that children
-don't depend on the order in which files of a topic are read.
+A processor runs any step function, one record after the other.  It gets every
+record once: the jobs remove exported copies before, by exact (partition, offset).
+Inside a micro-batch a key's rows are sorted by (partition, offset).
 """
 
 from __future__ import annotations
@@ -16,32 +14,8 @@ import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from pulsefold.functions import steps
-
 STATE_TEXT = T.StructType([T.StructField("v", T.StringType())])
 
-# One output row type for every processor; ``kind`` tells what a row is.
-OUTPUT_DDL = (
-    "kind string, component_id string, component_status string, "
-    "subcomponents array<struct<subcomponent_id:string,status:string>>, "
-    "window_us long, snapshot_ts timestamp, subcomponent_id string, status string, "
-    "ts timestamp, seq long, partition int, key string, value string, reason string, unsettled boolean"
-)
-
-
-OUTPUT_NAMES = ["kind", "component_id", "component_status", "subcomponents", "window_us", "snapshot_ts",
-                "subcomponent_id", "status", "ts", "seq", "partition", "key", "value", "reason", "unsettled"]
-
-
-def _row(kind: str, **cols) -> dict:
-    return {**dict.fromkeys(OUTPUT_NAMES), **cols, "kind": kind}
-
-
-def _frame(rows: list[dict]) -> pd.DataFrame:
-    """Output rows as a frame; whole numbers stay whole where others are null."""
-    return pd.DataFrame(rows, columns=OUTPUT_NAMES).astype({"window_us": "Int64", "seq": "Int64", "partition": "Int64"})
-
-
 def _sorted(rows: Iterator[pd.DataFrame]) -> pd.DataFrame:
     chunks = list(rows)
     if not chunks:
@@ -151,119 +125,3 @@ class ScheduledFoldProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
-
-
-def _health_step(key, state, row):
-    return steps.apply_report_at(state, row.get("subcomponent_id"), row.get("status"), int(row["seq"]))
-
-
-def _health_columns(key, state):
-    return {**steps.to_columns(key, state), "unsettled": state.get("unsettled", False)}
-
-
-def _health_seed(row):
-    subs = row.get("subcomponents")
-    return steps.from_row(row.get("component_status"), list(subs) if subs is not None else [])
-
-
-def component_health_processor(seeded: bool, interval_ms: int | None = None) -> ScheduledFoldProcessor:
-    """All-time component health: seeded (snapshot jobs) or starting new
-    components from the default children (running health)."""
-    return ScheduledFoldProcessor(
-        _health_step,
-        _health_columns,
-        OUTPUT_NAMES,
-        seed_state=_health_seed,
-        default_state=None if seeded else steps.new_component,
-        interval_ms=interval_ms,
-    )
-
-
-class WindowedHealthProcessor(StatefulProcessor):
-    """Health per component and tumbling window, keyed by topic partition.
-
-    Rows carry their timestamp as ``ts_us``, microseconds since the epoch, so windows
-    don't depend on the session's time zone.
-    The partition's stream time is the greatest timestamp of its reports so far;
-    a report whose window ended at or before stream time minus the lateness
-    bound is dropped (emitted as ``late``).  Other reports fold into their
-    (component, window) state, which starts from the default children; each
-    window changed by a micro-batch is emitted once as ``update``.  Windows that
-    can no longer change are removed from state.  Null keys are skipped and
-    rejects pass through.
-    """
-
-    def __init__(self, window_ms: int = 30_000, lateness_ms: int = 24 * 3600 * 1000):
-        self.window_ms = window_ms
-        self.lateness_ms = lateness_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.meta = handle.getValueState("meta", STATE_TEXT)
-        self.windows = handle.getMapState(
-            "windows", T.StructType([T.StructField("w", T.StringType())]), STATE_TEXT
-        )
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _sorted(rows)
-        meta = json.loads(self.meta.get()[0]) if self.meta.exists() else {"stream_us": None}
-        touched: dict[str, dict] = {}
-        out = []
-        for r in pdf.itertuples(index=False):
-            seq = int(r.seq)
-            if _none(r.reject_reason) is not None:
-                out.append(_row("reject", partition=int(r.partition), seq=seq, key=_none(r.key),
-                                value=_none(r.value), reason=r.reject_reason))
-                continue
-            cid = _none(r.component_id)
-            if cid is None:
-                continue
-            ts_us = int(r.ts_us)
-            start_us = (ts_us // (self.window_ms * 1000)) * self.window_ms * 1000
-            stream_us = meta["stream_us"]
-            if stream_us is not None and start_us + self.window_ms * 1000 <= stream_us - self.lateness_ms * 1000:
-                out.append(_row("late", component_id=cid, ts=r.ts, seq=seq, partition=int(r.partition),
-                                window_us=start_us))
-                meta["stream_us"] = max(stream_us, ts_us)
-                continue
-            meta["stream_us"] = ts_us if stream_us is None else max(stream_us, ts_us)
-            wkey = json.dumps([cid, start_us])
-            state = touched.get(wkey)
-            if state is None:
-                state = (
-                    json.loads(self.windows.getValue((wkey,))[0])
-                    if self.windows.containsKey((wkey,))
-                    else steps.new_component()
-                )
-            steps.apply_report_at(state, _none(r.subcomponent_id), _none(r.status), seq)
-            touched[wkey] = state
-        for wkey, state in touched.items():
-            self.windows.updateValue((wkey,), (json.dumps(state),))
-            cid, start_us = json.loads(wkey)
-            cols = _health_columns(cid, state)
-            out.append(_row("update", **cols, seq=state["last_seq"], partition=key[0],
-                            window_us=start_us))
-        # Windows that ended before stream time minus the bound can never change
-        # again.  The earliest window start in state is tracked, so the state is
-        # only scanned when some window is due for removal.
-        for wkey in touched:
-            start_us = json.loads(wkey)[1]
-            if meta.get("min_start") is None or start_us < meta["min_start"]:
-                meta["min_start"] = start_us
-        if meta["stream_us"] is not None and meta.get("min_start") is not None:
-            horizon = meta["stream_us"] - self.lateness_ms * 1000
-            if meta["min_start"] + self.window_ms * 1000 <= horizon:
-                remaining = None
-                for (wkey,) in list(self.windows.keys()):
-                    start_us = json.loads(wkey)[1]
-                    if start_us + self.window_ms * 1000 <= horizon:
-                        self.windows.removeKey((wkey,))
-                    elif remaining is None or start_us < remaining:
-                        remaining = start_us
-                meta["min_start"] = remaining
-        self.meta.update((json.dumps(meta),))
-        if out:
-            yield _frame(out)
-
-    def close(self) -> None:
-        pass

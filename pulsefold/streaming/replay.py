@@ -10,14 +10,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsefold.plans.archive import latest_archived_state
+from pulsefold.plans.health import keyed_reports
 from pulsefold.plans.ingest import snapshot_rejects
+from pulsefold.plans.monitoring import lateness_summary
 from pulsefold.plans.registry import seed_components
 from pulsefold.plans.snapshots import FIXED_SEED_JOBS
-from pulsefold.session import run_folder
+from pulsefold.plans.windows import utc_day, window_corrections
+from pulsefold.session import materialize, run_folder
+from pulsefold.sources.sinks import replace_rows, write_records
 from pulsefold.sources.topics import table_path
 from pulsefold.streaming import jobs
+from pulsefold.streaming.history import start_health_history_job
+from pulsefold.streaming.ordered import published
 
 
 def stream_path(path: str) -> str:
@@ -52,16 +59,14 @@ def reports_source(base: str) -> str:
     return table_path(base, "report_log")
 
 
-def windowed_health_job(spark: SparkSession, base: str, trigger_seconds: int = 30) -> DataFrame:
-    out = run(spark, "windowed_health_job", jobs.start_windowed_health_job, reports_source(base),
-              trigger_seconds=trigger_seconds)
+def windowed_health_job(spark: SparkSession, base: str) -> DataFrame:
+    out = run(spark, "windowed_health_job", jobs.start_windowed_health_job, reports_source(base))
     return jobs.final_windows(spark, out)
 
 
-def window_update_emissions(spark: SparkSession, base: str, trigger_seconds: int = 30) -> DataFrame:
+def window_update_emissions(spark: SparkSession, base: str) -> DataFrame:
     """The keyed JSON records the windowed job publishes, with the micro-batch that published them."""
-    out = run(spark, "windowed_health_job", jobs.start_windowed_health_job, reports_source(base),
-              trigger_seconds=trigger_seconds)
+    out = run(spark, "windowed_health_job", jobs.start_windowed_health_job, reports_source(base))
     return jobs.read_table(spark, out, "published")
 
 
@@ -77,7 +82,7 @@ def seeded_job(spark: SparkSession, base: str, name: str, seeds: DataFrame, inte
                tables: dict[str, DataFrame] | None = None) -> DataFrame:
     out = run(spark, name, jobs.start_component_health_job, reports_source(base), tables=tables,
               seeds=seeds, interval_seconds=interval_seconds)
-    return jobs.current_health(spark, out, seeds)
+    return jobs.current_health(spark, out)
 
 
 def processor_snapshot_job(spark: SparkSession, base: str) -> DataFrame:
@@ -123,12 +128,41 @@ def live_snapshot_ticks(spark: SparkSession, base: str, interval_seconds: int =
     every registered component at every tick, changed or not.
 
     The job runs until at least ``ticks`` ticks are complete, however long they take.
-    A tick that the stop cuts off is left out.
     """
-    seeds = seed_components(spark, base)
-    components = seeds.count()
     out = run(spark, "live_snapshot_ticks", jobs.start_component_health_job, reports_source(base),
-              until=lambda query, out: jobs.await_ticks(spark, query, out, components, ticks),
-              seeds=seeds, interval_seconds=interval_seconds)
-    published = jobs.read_table(spark, out, "published").select("snapshot_ts", "key", "value")
-    return published.join(jobs.complete_ticks(spark, out, components), "snapshot_ts", "left_semi")
+              until=lambda query, out: jobs.await_ticks(query, ticks),
+              seeds=seed_components(spark, base), interval_seconds=interval_seconds)
+    return jobs.read_table(spark, out, "published").select("snapshot_ts", "key", "value")
+
+
+def ko_alert_job(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts for components that become KO or leave KO."""
+    out = run(spark, "ko_alert_job", jobs.start_ko_alert_job, reports_source(base))
+    return jobs.read_table(spark, out, "alerts").drop("batch_id")
+
+
+def late_window_repair_job(spark: SparkSession, base: str) -> DataFrame:
+    """Windows that the windowed job left wrong or missing, as late reports were dropped, in their right state.
+
+    They replace their rows in the job's ``windows`` table, which is kept by day, and are published to ``repairs``.
+    """
+    out = run(spark, "late_window_repair_job", jobs.start_windowed_health_job, reports_source(base))
+    by_day = lambda windows: windows.withColumn("day", utc_day(F.col("window_start")))
+    by_day(jobs.final_windows(spark, out)).write.partitionBy("day").parquet(f"{out}/windows")
+    windows = spark.read.parquet(f"{out}/windows").drop("day")
+    repairs = materialize(window_corrections(keyed_reports(spark, base), jobs.read_table(spark, out, "late"), windows))
+    replace_rows(by_day(repairs), f"{out}/windows", ["component_id", "window_start"], "day")
+    write_records(published(repairs), f"{out}/repairs")
+    return repairs
+
+
+def stream_lateness_drops(spark: SparkSession, base: str) -> DataFrame:
+    """How late the reports were that the windowed job dropped, by partition and day."""
+    out = run(spark, "stream_lateness_drops", jobs.start_windowed_health_job, reports_source(base))
+    return lateness_summary(jobs.read_table(spark, out, "late"))
+
+
+def health_topic_history_job(spark: SparkSession, base: str) -> DataFrame:
+    """One published state per component and 60-second tick."""
+    out = run(spark, "health_topic_history_job", start_health_history_job, table_path(base, "snapshot_log"))
+    return spark.read.parquet(f"{out}/history").select("component_id", "tick", "component_status", "subcomponents", "seq")

@@ -1,6 +1,7 @@
 """Streaming jobs agree with the batch plans, however the stream is cut, and
 resume from their checkpoint."""
 
+import glob
 import os
 import tempfile
 
@@ -75,7 +76,7 @@ def time_zone(spark, request):
 
 
 def test_windowed_job_equals_batch_without_late_reports(spark, small_dir, topic_dir, time_zone):
-    out, _ = run_job(spark, jobs.start_windowed_health_job, topic_dir, trigger_seconds=1)
+    out, _ = run_job(spark, jobs.start_windowed_health_job, topic_dir)
     got = by_key(jobs.final_windows(spark, out).collect(), ["component_id", "window_start"])
     late = windows.late_report_filter(spark, small_dir).select("partition", "seq")
     kept = health.keyed_reports(spark, small_dir).join(late, ["partition", "seq"], "left_anti")
@@ -98,7 +99,7 @@ def test_seeded_snapshot_job_equals_batch_and_ticks_idle_seeds(spark, small_dir,
         q.awaitTermination(5)
     finally:
         q.stop()
-    got = by_key(jobs.current_health(spark, out, seeds).collect(), ["component_id"])
+    got = by_key(jobs.current_health(spark, out).collect(), ["component_id"])
     assert got == by_key(registry.seeded_health(spark, small_dir).collect(), ["component_id"])
     ticks = jobs.read_table(spark, out, "published")
     # The last published record of each component decodes back to its final state.
@@ -190,22 +191,81 @@ def test_uppercase_job_gives_each_record_once(spark, odd_dir, unordered_topics):
     assert rows(got) == sorted(set(rows(expected)))
 
 
-def same_but_for_unsettled_parents(spark, got, expected, key):
-    """Children are always equal; a parent differs only where its row says that it may."""
-    expected = by_key(expected.collect(), key)
-    rows = got.collect()
-    assert {tuple(r[k] for k in key) for r in rows} == set(expected)
-    for r in rows:
-        state, right = rows_to_state(r), expected[tuple(r[k] for k in key)]
-        assert state == right or (r["unsettled"] and state[1:] == right[1:]), (r, right)
-
-
 def test_running_health_of_records_out_of_order(spark, odd_dir, unordered_topics):
     out, _ = run_job(spark, jobs.start_component_health_job, f"{unordered_topics}/report_log")
-    state = jobs.read_table(spark, out, "state")
-    last = state.groupBy("component_id").agg(F.max_by(
-        F.struct("component_status", "subcomponents", "unsettled"), "batch_id").alias("s")).select("component_id", "s.*")
-    same_but_for_unsettled_parents(spark, last, health.component_health(spark, odd_dir), ["component_id"])
+    health_table = jobs.current_health(spark, out).collect()
+    assert len(health_table) == len({r["component_id"] for r in health_table})
+    assert by_key(health_table, ["component_id"]) == by_key(health.component_health(spark, odd_dir).collect(), ["component_id"])
+
+
+def test_windows_of_records_out_of_order(spark, odd_dir, unordered_topics):
+    out, _ = run_job(spark, jobs.start_windowed_health_job, f"{unordered_topics}/report_log")
+    late = windows.late_report_filter(spark, odd_dir)
+    key = ["component_id", "window_start"]
+    kept = health.keyed_reports(spark, odd_dir).join(late, ["partition", "seq"], "left_anti")
+    assert by_key(jobs.final_windows(spark, out).collect(), key) == by_key(windows.health_per_window(kept).collect(), key)
+    rows = lambda df: sorted(map(repr, df.select(late.columns).collect()))
+    assert rows(jobs.read_table(spark, out, "late")) == rows(late)
+
+
+def expected_alerts(spark, base):
+    """Alerts from the history of whole states, one component after the other."""
+    caused = {(r["component_id"], r["seq"]): r["subcomponent_id"] for r in health.keyed_reports(spark, base).collect()}
+    before = {}
+    for r in sorted(health.component_status_history(spark, base).collect(), key=lambda r: (r["component_id"], r["seq"])):
+        old, new = before.get(r["component_id"], "UNKNOWN"), r["component_status"]
+        before[r["component_id"]] = new
+        if old != new and "KO" in (old, new):
+            failing = [c["subcomponent_id"] for c in r["subcomponents"] if c["status"] == "KO"] if new == "KO" else []
+            yield (r["component_id"], r["seq"], r["ts"], "opened" if new == "KO" else "closed", new, caused[r["component_id"], r["seq"]], failing)
+
+
+def test_alerts_in_any_order(spark, odd_dir, unordered_topics):
+    out, _ = run_job(spark, jobs.start_ko_alert_job, f"{unordered_topics}/report_log")
+    alerts = sorted(map(repr, (tuple(r) for r in jobs.read_table(spark, out, "alerts").drop("batch_id").collect())))
+    assert alerts and alerts == sorted(map(repr, expected_alerts(spark, odd_dir)))
+    assert jobs.read_table(spark, out, "published").count() == len(alerts)
+
+
+def test_alerts_of_an_ordered_topic_survive_a_stop(spark, small_dir, topic_dir):
+    """Each file is released on its own here; the job is stopped after the first."""
+    folder = tempfile.mkdtemp(prefix="job-")
+    for stop_early in (True, False):
+        q = jobs.start_ko_alert_job(spark, topic_dir, f"{folder}/out", f"{folder}/ckpt", max_files_per_trigger=1, in_order=True)
+        try:
+            while stop_early and not q.fold.version:
+                assert not q.awaitTermination(0.2)
+            if not stop_early:
+                jobs.await_caught_up(q, 600)
+        finally:
+            q.stop()
+    alerts = sorted(map(repr, (tuple(r) for r in jobs.read_table(spark, f"{folder}/out", "alerts").drop("batch_id").collect())))
+    assert alerts == sorted(map(repr, expected_alerts(spark, small_dir)))
+
+
+def test_ticks_without_any_file(spark, small_dir, tmp_path):
+    """Seeds are published from the start, while the topic's folder is empty."""
+    os.makedirs(tmp_path / "topic")
+    seeds = registry.seed_components(spark, small_dir)
+    q = jobs.start_component_health_job(spark, str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ckpt"), seeds=seeds, interval_seconds=2)
+    try:
+        jobs.await_ticks(q, 2)
+    finally:
+        q.stop()
+    ticks = jobs.read_table(spark, str(tmp_path / "out"), "published").groupBy("snapshot_ts").agg(F.count_distinct("key").alias("n")).collect()
+    assert len(ticks) >= 2 and {r["n"] for r in ticks} == {seeds.count()}
+
+
+@pytest.mark.parametrize("table", ["odd", "sf0.001"])
+def test_repaired_windows_equal_the_batch_result(spark, table):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], table)
+    repairs = replay.late_window_repair_job(spark, base).collect()
+    assert repairs and all(r["n_late_reports"] >= 1 for r in repairs)
+    key = ["component_id", "window_start"]
+    folder = max(glob.glob(f"{checkpoint_root(spark)}/late_window_repair_job/*/out"), key=os.path.getmtime)
+    right = by_key(windows.windowed_health(spark, base).collect(), key)
+    assert by_key(spark.read.parquet(f"{folder}/windows").collect(), key) == right
+    assert all(rows_to_state(r) == right[tuple(r[k] for k in key)] for r in repairs)
 
 
 def test_live_ticks_are_complete_however_long_they_take(spark, small_dir):
