@@ -24,10 +24,15 @@ HISTORY_COLUMNS = ["component_id", "seq", "ts", "component_status", "subcomponen
 def keyed_reports(spark: SparkSession, base: str) -> DataFrame:
     """Valid reports with a non-null key: the input of every fold.
 
-    Materialized once: the fold reads its input from several branches, and
-    decoding the payloads is the most expensive step.
+    Materialized once, for plans that read them from several branches: decoding
+    the payloads is the most expensive step.
     """
-    return materialize(decode_reports(spark, base).filter(F.col("component_id").isNotNull()))
+    return materialize(fold_input(spark, base))
+
+
+def fold_input(spark: SparkSession, base: str) -> DataFrame:
+    """The same reports for plans that hand them straight to the fold, which keeps its own copy."""
+    return decode_reports(spark, base).filter(F.col("component_id").isNotNull())
 
 
 def health_of(reports: DataFrame, seeds: Seeds | None = None) -> DataFrame:
@@ -37,7 +42,7 @@ def health_of(reports: DataFrame, seeds: Seeds | None = None) -> DataFrame:
 
 
 def component_health(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    return health_of(keyed_reports(spark, base), default_seeds(chunk_size=chunk_size))
+    return health_of(fold_input(spark, base), default_seeds(chunk_size=chunk_size))
 
 
 def history_of(reports: DataFrame, seeds: Seeds | None = None, with_children: bool = True) -> DataFrame:
@@ -54,12 +59,12 @@ def history_of(reports: DataFrame, seeds: Seeds | None = None, with_children: bo
 
 
 def component_status_history(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    return history_of(keyed_reports(spark, base), default_seeds(chunk_size=chunk_size))
+    return history_of(fold_input(spark, base), default_seeds(chunk_size=chunk_size))
 
 
 def parent_history(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Parent status right after each report, with the status before it (no child lists)."""
-    return parents_of(annotate(keyed_reports(spark, base), KEY, default_seeds(chunk_size=chunk_size)))
+    return parents_of(annotate(fold_input(spark, base), KEY, default_seeds(chunk_size=chunk_size)))
 
 
 def parents_of(annot: DataFrame, *extra: str) -> DataFrame:

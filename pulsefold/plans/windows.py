@@ -14,7 +14,7 @@ from pulsefold.functions.status import any_status
 
 from pulsefold.operators.fold import annotate, default_seeds, final_states, states_at, with_parent
 from pulsefold.operators.scan import DEFAULT_CHUNK_SIZE, Running, running, with_chunk
-from pulsefold.plans.health import keyed_reports
+from pulsefold.plans.health import fold_input, keyed_reports
 
 WINDOW_SECONDS = 30
 # A windowed stream keeps a window open for updates this long after stream time passes it.
@@ -52,7 +52,7 @@ def health_per_window(reports: DataFrame, seconds: int = WINDOW_SECONDS, chunk_s
 
 
 def windowed_health(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    return health_per_window(keyed_reports(spark, base), chunk_size=chunk_size)
+    return health_per_window(fold_input(spark, base), chunk_size=chunk_size)
 
 
 def changelog_of(reports: DataFrame, seconds: int = WINDOW_SECONDS, chunk_size: int = DEFAULT_CHUNK_SIZE, select=None) -> DataFrame:
@@ -72,7 +72,7 @@ def changelog_of(reports: DataFrame, seconds: int = WINDOW_SECONDS, chunk_size:
 
 
 def windowed_health_changelog(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    return changelog_of(keyed_reports(spark, base), chunk_size=chunk_size)
+    return changelog_of(fold_input(spark, base), chunk_size=chunk_size)
 
 
 def with_arrival(reports: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE, keys=("component_id",)) -> DataFrame:

@@ -3,7 +3,7 @@
 
 from pyspark.sql import functions as F
 
-from pulsefold.operators.generic import map_records
+from pulsefold.operators.generic import fold_by_key, map_records
 from pulsefold.plans import snapshots, userfolds, windows
 from sequential_fold import rows_to_state
 
@@ -27,6 +27,14 @@ def test_scheduled_fold_equals_snapshot_replay_and_emit_hook(spark, small_dir):
         assert r["n_failing"] == len(r["failing_children"])
 
 
+def test_fold_by_key_keeps_whole_numbers_and_null_keys(spark):
+    large = 2**53 + 1
+    df = spark.createDataFrame([(None, 1, large), (None, 2, None), (7, 1, None), (7, 2, large)], "key long, at long, n long").repartition(1)
+    out = fold_by_key(df, ["key"], "at", lambda key: [], lambda key, state, row: [*state, row["n"]],
+                      lambda key, state: {"key": key[0], "seen": state}, "key long, seen array<long>").collect()
+    assert sorted(map(repr, map(tuple, out))) == sorted(map(repr, [(None, [large, None]), (7, [None, large])]))
+
+
 def test_map_records(spark):
     # Made-up records: a decomposed "é" and a plain value.
     df = spark.createDataFrame([("k", "é"), (None, "x")], "key string, value string")
