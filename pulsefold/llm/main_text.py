@@ -1,7 +1,9 @@
 """The main text of web pages, by a linear-chain conditional random field.
 
 A page is cut into leaf blocks of its document tree. Each block has features of
-its ancestors (tags and the words of their classes and ids) and of its text.
+its ancestors (tags and the words of their classes and ids) and of its text. Words
+of compound names count apart, as in `has-sidebar` they tell of the layout, and
+those of the page's body, which all blocks share, don't count.
 The field weighs them, and how blocks of the main text follow each other, and
 the best labelling of the whole page is decoded by Viterbi. It is trained on
 labelled pages that `labelled_pages` composes from common layouts.
@@ -10,6 +12,7 @@ labelled pages that `labelled_pages` composes from common layouts.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -36,10 +39,15 @@ class Block:
 
 
 class BlockParser(HTMLParser):
-    """Collects the blocks of a page; broken markup is taken as browsers do in simple cases."""
+    """Collects the blocks of a page; broken markup is taken as browsers do in simple cases.
 
-    def __init__(self):
+    If features are `known`, blocks only keep those of their ancestors' features.
+    """
+
+    def __init__(self, known: frozenset[str] | None = None):
         super().__init__(convert_charrefs=True)
+        self.known = known
+        self.counts: Counter[str] = Counter()
         self.open: list[tuple[str, frozenset[str]]] = []
         self.blocks: list[Block] = []
         self.parts: list[str] = []
@@ -55,25 +63,35 @@ class BlockParser(HTMLParser):
             self.parts.append(" ")
         if tag not in INLINE:
             self.flush()
-            names = [name for name, _ in self.open]
             group = SIBLINGS.get(tag) or ({"p"} if tag not in ("body", "html") else set())
-            for at in range(len(names) - 1, -1, -1):
-                if names[at] in group:
+            for at in range(len(self.open) - 1, -1, -1) if any(self.counts[name] for name in group) else ():
+                if self.open[at][0] in group:
                     self._close(at)
                     break
-                if names[at] not in INLINE:
+                if self.open[at][0] not in INLINE:
                     break
         if tag in VOID:
             return
-        words = [w for key, value in attrs if key in ("class", "id", "role") for w in re.findall("[a-z]+", (value or "").lower())]
-        own = {f"<{tag}>", *words} if tag not in INLINE else set()
-        self.open.append((tag, (self.open[-1][1] if self.open else frozenset()) | own))
+        own = self._features(tag, attrs) if tag not in INLINE else set()
+        above = self.open[-1][1] if self.open else frozenset()
+        self.open.append((tag, above if own <= above else above | own))
+        self.counts[tag] += 1
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
+    def _features(self, tag: str, attrs: list) -> set[str]:
+        found = {f"<{tag}>"}
+        for key, value in attrs if tag not in ("html", "body") else ():
+            for name in (value or "").lower().split() if key in ("class", "id", "role") else ():
+                words = re.findall("[a-z]+", name)
+                found.update(words if len(words) == 1 else (f"{word}+" for word in words))
+        return found if self.known is None else found & self.known
+
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
+        if not self.counts[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 self._close(at)
@@ -81,6 +99,7 @@ class BlockParser(HTMLParser):
 
     def _close(self, at: int) -> None:
         for tag, _ in self.open[at:]:
+            self.counts[tag] -= 1
             self.hidden -= tag in HIDDEN
             self.links -= tag == "a"
         del self.open[at:]
@@ -91,8 +110,8 @@ class BlockParser(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
-def page_blocks(html: str) -> list[Block]:
-    parser = BlockParser()
+def page_blocks(html: str, known: frozenset[str] | None = None) -> list[Block]:
+    parser = BlockParser(known)
     parser.feed(html)
     parser.close()
     parser.flush()
@@ -108,15 +127,21 @@ def features(block: Block) -> list[str]:
 #: Containers of common layouts, and what they hold beside the main text.
 MAIN_PARTS = ["<article>{}</article>", "<main>{}</main>", "<div class='content'>{}</div>", "<div id='main-content'><div class='post entry'>{}</div></div>",
               "<main><article class='story body'>{}</article></main>", "<section class='article text'>{}</section>", "<div>{}</div>"]
+#: What may stand around the main text and the parts next to it; names tell of the layout, not of what is inside.
+LAYOUTS = ["{}"] * 4 + ["<div class='content has-sidebar'>{}</div>", "<div class='page right-sidebar'>{}</div>", "<div id='wrapper' class='with-comments'>{}</div>",
+                        "<div class='container no-ads'>{}</div>", "<div class='site has-menu has-footer'>{}</div>", "<div class='row left-sidebar-layout'>{}</div>"]
+MAIN_NAMES = ["comments-open", "has-sidebar", "post-with-comments", "share-enabled", "entry-content", "no-ads"]
 OTHER_PARTS = {
     "before": ["<nav><ul><li><a href='#'>{s}</a></li><li><a href='#'>{s}</a></li></ul></nav>", "<header class='site'><div>{s}</div></header>",
                "<div class='menu navigation'><a href='#'>{s}</a></div>", "<div class='cookie notice banner'><p>{l}</p><button>{s}</button></div>",
-               "<div class='ad'>{l}</div>", "<div class='breadcrumb'><a>{s}</a></div>", "<form class='search'><label>{s}</label></form>"],
+               "<div class='ad'>{l}</div>", "<div class='breadcrumb'><a>{s}</a></div>", "<form class='search'><label>{s}</label></form>",
+               "<div class='site-header'><p>{s}</p></div>", "<div id='main-menu'><a href='#'>{s}</a></div>", "<div class='cookie-notice'><p>{l}</p></div>"],
     "within": ["<div class='ad advert advertisement sponsored'>{l}</div>", "<aside>{l}</aside>", "<form class='newsletter subscribe signup'><p>{l}</p></form>",
-               "<div class='share social'><a href='#'>{s}</a></div>", "<div class='promo related'><p>{l}</p></div>", "<nav><a>{s}</a></nav>"],
+               "<div class='share social'><a href='#'>{s}</a></div>", "<div class='promo related'><p>{l}</p></div>", "<nav><a>{s}</a></nav>", "<div class='ad-banner'>{l}</div>"],
     "after": ["<section class='comments'><div class='comment reply'><p>{l}</p></div><div class='comment'><p>{l}</p></div></section>", "<div id='comments'><p>{l}</p></div>",
               "<aside class='sidebar widget'><h3>{s}</h3><p>{l}</p></aside>", "<div id='sidebar'><p>{l}</p></div>", "<footer>© {s}</footer>",
-              "<div class='footer'><p>{s}</p></div>", "<div class='ads'>{l}</div>", "<div class='popup modal login'><p>{l}</p></div>"],
+              "<div class='footer'><p>{s}</p></div>", "<div class='ads'>{l}</div>", "<div class='popup modal login'><p>{l}</p></div>",
+              "<div class='site-footer'><p>{s}</p></div>", "<aside class='right-sidebar'><p>{l}</p></aside>", "<ol class='comment-list'><li class='comment'><p>{l}</p></li></ol>"],
 }
 
 
@@ -143,7 +168,10 @@ def labelled_pages(count: int = 400) -> list[tuple[str, set[str]]]:
             value = text(2, 12, pick(["", "."])) if tag[0] == "h" else text(0, 90, ".")
             main.add(value)
             inner.append(f"<{tag}>{value}</{tag}>" + (others("within", 1) if rng.random() < 0.3 else ""))
-        body = others("before", 4) + pick(MAIN_PARTS).format("".join(inner)) + others("after", 4)
+        part = pick(MAIN_PARTS)
+        if rng.random() < 0.3:
+            part = part.replace("<article>", f"<article class='{pick(MAIN_NAMES)}'>").replace("<div>", f"<div class='{pick(MAIN_NAMES)}'>")
+        body = others("before", 4) + pick(LAYOUTS).format(part.format("".join(inner)) + others("after", 2)) + others("after", 3)
         pages.append((f"<html><head><title>{text(2, 9, '')}</title></head><body>{body}</body></html>", main))
     return pages
 
@@ -213,10 +241,11 @@ def main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = frozenset(field.value.weights)
         for batch in batches:
             texts = []
             for value in batch:
-                blocks = page_blocks(value.as_py() or "")
+                blocks = page_blocks(value.as_py() or "", known)
                 texts.append("\n".join(b.text for b, keep in zip(blocks, field.value.decode(blocks), strict=True) if keep))
             yield pa.array(texts, pa.string())
 
