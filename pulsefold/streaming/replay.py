@@ -7,8 +7,6 @@ Each run gets a fresh folder under the cluster's checkpoint root
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +26,10 @@ from pulsefold.streaming.ordered import published
 
 
 def stream_path(path: str) -> str:
-    """A path a streaming file source accepts: a folder as is, a single local file
-    as a pattern matching just that file."""
-    if os.path.isfile(path):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
+    """A path that a streaming file source accepts: as a pattern that matches just this file or folder,
+    wherever it is stored, since a single file can't be named as it is."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
 
 
 def run(spark: SparkSession, name: str, starter, source: str, until=None,

@@ -176,6 +176,12 @@ def unordered_topics(odd_dir):
     return folder
 
 
+def test_replay_of_files_and_folders(spark, odd_dir, unordered_topics):
+    for path in (f"{odd_dir}/text_log.parquet", f"{unordered_topics}/text_log", f"file:{unordered_topics}/text_log/"):
+        out = replay.run(spark, "paths", jobs.start_uppercase_job, path)
+        assert spark.read.parquet(out).count() == spark.read.parquet(f"{odd_dir}/text_log.parquet").select("partition", "offset").distinct().count()
+
+
 def test_ingest_of_records_out_of_order(spark, odd_dir, unordered_topics):
     out, _ = run_job(spark, jobs.start_report_ingest_job, f"{unordered_topics}/report_log")
     for table, batch in (("clean", ingest.decode_reports), ("quarantine", ingest.report_rejects)):
