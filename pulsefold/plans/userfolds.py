@@ -1,19 +1,16 @@
 """Jobs built on the general-purpose operators with caller-supplied functions.
 
 Each one reads the real topics; they show the operators doing the project's own
-work (health per window, snapshots, alerts, text clean-up), so their results can
+work (health per window, snapshots, alerts, upper-casing), so their results can
 be checked against the dedicated plans.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import unicodedata
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pulsefold.functions import steps
 from pulsefold.operators.generic import fold_by_key, map_records, scheduled_fold
@@ -26,17 +23,10 @@ from pulsefold.schema import COMPONENTS_DDL
 from pulsefold.sources.topics import distinct_records, to_records
 
 
-@F.pandas_udf(T.StringType())
-def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC normalization, vectorized over an Arrow batch."""
-    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
-
-
-def nfc_text_records(spark: SparkSession, base: str) -> DataFrame:
-    """Free-text records with each value in Unicode NFC form, keys kept: composed and
-    decomposed spellings of the same text become byte-identical downstream."""
+def uppercase_text_records(spark: SparkSession, base: str) -> DataFrame:
+    """Free-text records with each value upper-cased and its key kept."""
     records = distinct_records(to_records(text_topic(spark, base)))
-    return map_records(records, value_fn=nfc).select("key", "value", "partition", F.col("seq").alias("offset"))
+    return map_records(records, value_fn=F.upper).select("key", "value", "partition", F.col("seq").alias("offset"))
 
 
 def windowed_health_by_fold(spark: SparkSession, base: str, seconds: int = 30) -> DataFrame:

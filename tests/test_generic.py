@@ -1,10 +1,13 @@
 """The general operators with caller functions reproduce the dedicated plans."""
 
+import unicodedata
 
+import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulsefold.operators.generic import fold_by_key, map_records
-from pulsefold.plans import snapshots, userfolds, windows
+from pulsefold.plans import snapshots, text, userfolds, windows
 from sequential_fold import rows_to_state
 
 
@@ -35,10 +38,17 @@ def test_fold_by_key_keeps_whole_numbers_and_null_keys(spark):
     assert sorted(map(repr, map(tuple, out))) == sorted(map(repr, [(None, [large, None]), (7, [None, large])]))
 
 
-def test_map_records(spark):
+@F.pandas_udf(T.StringType())
+def nfc(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+
+
+def test_map_records(spark, odd_dir):
     # Made-up records: a decomposed "é" and a plain value.
     df = spark.createDataFrame([("k", "é"), (None, "x")], "key string, value string")
-    out = map_records(df, value_fn=userfolds.nfc).collect()
+    out = map_records(df, value_fn=nfc).collect()
     assert [r["value"] for r in out] == ["é", "x"]
     kv = map_records(df, key_value_fn=lambda k, v: (F.coalesce(k, F.lit("none")), F.length(v).cast("string"))).collect()
     assert [(r["key"], r["value"]) for r in kv] == [("k", "2"), ("none", "1")]
+    rows = lambda df: sorted(map(repr, df.select("key", "value", "partition", "offset").collect()))
+    assert rows(userfolds.uppercase_text_records(spark, odd_dir)) == rows(text.uppercase_text(spark, odd_dir))
