@@ -135,8 +135,7 @@ def window_corrections(reports: DataFrame, late: DataFrame, published: DataFrame
     compared = right.join(touched, GROUP).join(old, GROUP, "left")
     same = F.struct("component_status", "subcomponents").eqNullSafe(F.col("_old"))
     return compared.filter(~same).select(
-        *GROUP, "window_end", "component_status", "subcomponents", F.col("_old.component_status").alias("published_status"), "n_late_reports"
-    ).select("component_id", "window_start", "window_end", "component_status", "subcomponents", "published_status", "n_late_reports")
+        *GROUP, "window_end", "component_status", "subcomponents", F.col("_old.component_status").alias("published_status"), "n_late_reports")
 
 
 def windowed_status_counts(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
