@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 
-from pulsefold.plans import archive, health, ingest, registry, snapshots, text, windows
+from pulsefold.plans import archive, availability, compaction, corrections, health, ingest, monitoring, registry, snapshots, text, windows
 
 JOBS = {
     "read_report_records": ingest.read_report_records,
@@ -55,6 +55,16 @@ JOBS = {
     "failing_children_in_archive": archive.failing_children_in_archive,
     "warm_start_health": archive.warm_start_health,
     "status_drift_since_archive": archive.status_drift_since_archive,
+    "daily_availability": availability.daily_availability,
+    "ko_duration_by_child": availability.ko_duration_by_child,
+    "monitoring_sessions": monitoring.monitoring_sessions,
+    "producer_quality_report": monitoring.producer_quality_report,
+    "producer_disagreements": monitoring.producer_disagreements,
+    "co_failing_children": monitoring.co_failing_children,
+    "recovery_candidates": monitoring.recovery_candidates,
+    "registry_update": corrections.registry_update_job,
+    "report_repair": corrections.report_repair_job,
+    "report_compaction": compaction.report_compaction_job,
     "text_encoding_errors": text.text_encoding_errors,
     "uppercase_text": text.uppercase_text,
 }

@@ -78,11 +78,15 @@ def _parsed_once(records: DataFrame, parsed: Column) -> DataFrame:
     return records.select("*", F.explode(F.array(parsed)).alias("_p"))
 
 
-def with_report_fields(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``subcomponent_id``, ``status`` and ``reject_reason`` from a text payload column."""
+def with_report_fields(records: DataFrame, value_col: str = "value", keep_status_text: bool = False) -> DataFrame:
+    """Add ``subcomponent_id``, ``status`` and ``reject_reason`` from a text payload column,
+    and on request ``status_text``, the status as it was sent."""
     v = F.col(value_col)
+    parsed = _parsed_once(records, parse_report(v))
+    if keep_status_text:
+        parsed = parsed.withColumn("status_text", F.col("_p.subcomponentStatus"))
     return (
-        _parsed_once(records, parse_report(v))
+        parsed
         .withColumn("reject_reason", report_reason(v, F.col("_p")))
         .withColumn("subcomponent_id", F.col("_p.subcomponentId"))
         .withColumn("status", normalize_status(F.col("_p.subcomponentStatus")))

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pulsefold.functions.codec import utf8_text
 from pulsefold.functions.status import find_child, rollup_status, upsert_child
 from pulsefold.operators.scan import Running, running, with_chunk
-from pulsefold.plans.health import keyed_reports
+from pulsefold.plans.health import fold_input, keyed_reports
 from pulsefold.plans.ingest import decoded_reports, report_topic
 from pulsefold.plans.registry import seeded_health
-from pulsefold.plans.windows import utc_day, windowed_health, with_lateness
+from pulsefold.plans.windows import utc_day, windowed_health, with_lateness, with_window
 from pulsefold.session import materialize
 from pulsefold.sources.topics import distinct_records, read_headers, table_path, to_records
 
@@ -36,24 +36,44 @@ def monitoring_sessions(spark: SparkSession, base: str, gap_seconds: int = 600)
         F.count_distinct("subcomponent_id").alias("n_children")).drop("session")
 
 
+def record_producers(spark: SparkSession, base: str) -> DataFrame:
+    """The producer of each record, named by its last ``producer-id`` header: (partition, seq, producer_id)."""
+    named = F.filter("headers", lambda h: h["key"] == "producer-id")
+    return distinct_records(read_headers(spark, table_path(base, "report_headers")).select(
+        "partition", F.col("offset").alias("seq"), utf8_text(F.get(named, F.size(named) - 1)["value"]).alias("producer_id")))
+
+
 def producer_quality_report(spark: SparkSession, base: str) -> DataFrame:
     """Records of each producer, and how many were rejected, had no usable status or came too late for their window.
 
-    The producer is named by a record's last ``producer-id`` header; records without one form a group of their own.
+    Records without a named producer form a group of their own.
     """
     records = materialize(distinct_records(decoded_reports(to_records(report_topic(spark, base))).select(
         "partition", "seq", "ts", F.col("key").alias("component_id"), F.col("reject_reason").isNotNull().alias("rejected"), F.col("status").isNull().alias("no_status"))))
     keyed = records.filter(~F.col("rejected") & F.col("component_id").isNotNull())
     late = with_lateness(keyed.select("partition", "seq", "component_id", "ts")).filter("late").select("partition", "seq", "late")
-    named = F.filter("headers", lambda h: h["key"] == "producer-id")
-    producers = distinct_records(read_headers(spark, table_path(base, "report_headers")).select(
-        "partition", F.col("offset").alias("seq"), utf8_text(F.get(named, F.size(named) - 1)["value"]).alias("producer_id")))
+    producers = record_producers(spark, base)
     count = lambda condition: F.count_if(condition).alias
     return records.join(late, ["partition", "seq"], "left").join(producers, ["partition", "seq"], "left").groupBy("producer_id").agg(
         F.count(F.lit(1)).alias("n_records"), count(F.col("rejected"))("n_rejects"),
         count(~F.col("rejected") & F.col("no_status"))("n_null_status"), count(F.col("late").isNotNull())("n_late"))
 
 
+def producer_disagreements(spark: SparkSession, base: str) -> DataFrame:
+    """How often other producers contradict what a producer last said of a child in a window.
+
+    With two statuses, all verdicts on a child are contradicted as soon as two differ, so no pairs of producers are made.
+    """
+    reports = fold_input(spark, base).filter(F.col("status").isin("OK", "KO"))
+    sent = with_window(reports).join(record_producers(spark, base).filter("producer_id is not null"), ["partition", "seq"])
+    child = ["component_id", "subcomponent_id", "window_start"]
+    verdicts = sent.groupBy(*child, "producer_id").agg(F.max_by("status", "seq").alias("status"))
+    others = Window.partitionBy(*child)
+    shared = verdicts.select("producer_id", "status", F.count(F.lit(1)).over(others).alias("n"), (F.min("status").over(others) != F.max("status").over(others)).alias("differ")).filter("n > 1")
+    count = lambda status: F.count_if(F.col("differ") & (F.col("status") == status))
+    return shared.groupBy("producer_id").agg(F.count(F.lit(1)).alias("n_shared"), count("KO").alias("n_ko_contradicted"), count("OK").alias("n_ok_contradicted"))
+
+
 def co_failing_children(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of a component's children that fail in the same windows, and in how many each of them fails.
 
