@@ -5,17 +5,21 @@ value found is a protected entity. Other words may reveal it even where the
 value itself is masked: over all whole documents, the information that a term
 gives about an entity (their pointwise mutual information) is compared with the
 information that the entity itself carries. Terms that give away at least
-`DISCLOSURE` of it are masked wherever they occur.
+`DISCLOSURE` of it are masked wherever they occur. Near copies of a text bear a
+term out once, or else every word that versions of a note share would be masked.
 
 All steps are built-in column functions.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsefold.llm.decontamination import NOT_IN_WORDS, small_letters, words
+from pulsefold.llm.near_duplicates import candidate_stars, confirmed_links, shared_buckets, smallest_reachable
 from pulsefold.session import materialize
 
 #: Patterns by kind. Possessive parts and look-behinds keep them linear on long runs of one sort.
@@ -30,6 +34,10 @@ KINDS = (*PATTERNS, "term")
 #: in one or two texts, every rare word goes together with the entity.
 DISCLOSURE, LEAST_TEXTS = 0.9, 3
 LEAST_TERM_LETTERS = 4
+#: Texts are near copies if their sets of word shingles overlap by this percentage. Two such texts share no band with
+#: a probability of 2e-4.
+SHINGLE_WORDS, COPY_PERCENT = 5, 80
+BANDS, BAND_VALUES = 12, 3
 #: Tables of at most so many rows are sent to all tasks, so that the texts they are joined to stay in place.
 FEW_ROWS = 100_000
 
@@ -69,13 +77,13 @@ def _text_key(text: str) -> Column:
 
 
 def mentions(docs: DataFrame, text: str, keep: list[str]) -> tuple[DataFrame, DataFrame]:
-    """The columns `keep` of `docs` with a `row` number and a `text_key`, and the mentions in its texts.
+    """The columns `keep` of `docs` as the struct `doc`, with a `row` number and a `text_key`, and the mentions in its texts.
 
     Mentions have (row, kind, start, end, value), with offsets in characters and
     the end exclusive.
     """
-    numbered = docs.withColumn("row", F.monotonically_increasing_id()).select(
-        "row", F.struct(*keep).alias("doc"), _text_key(text), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    numbered = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.struct(*keep).alias("doc"), _text_key(text), F.coalesce(F.col(text), F.lit("")).alias("text"))
     itself = F.array(F.struct(
         F.lit(None).cast("string").alias("kind"), F.lit(0).alias("place"), F.lit(0).alias("gap"),
         F.lit(None).cast("string").alias("value")))
@@ -89,7 +97,7 @@ def mentions(docs: DataFrame, text: str, keep: list[str]) -> tuple[DataFrame, Da
     placed = each.filter("kind is not null").select("row", "kind", "value", F.sum(F.col("gap") + length).over(order).alias("end"))
     found = placed.filter("value is not null").filter(_passes(F.col("value"))).select(
         "row", "kind", (F.col("end") - F.char_length("value")).alias("start"), "end", "value")
-    return each.filter("kind is null").select("row", "text_key", "doc.*"), found
+    return each.filter("kind is null").select("row", "text_key", "doc"), found
 
 
 def _beside(table: DataFrame) -> DataFrame:
@@ -108,24 +116,52 @@ def _terms(text: str) -> Column:
     return F.filter(F.array_distinct(words(text)), lambda word: F.length(word) >= LEAST_TERM_LETTERS)
 
 
+def near_copies(docs: DataFrame, text: str, keys: DataFrame) -> DataFrame:
+    """The texts with the materialized `keys` that are near copies of others: (id, component), with one component for all copies.
+
+    The shingle hash nearest to a random number, by exclusive or, is the same in two texts as likely as any shingle
+    of theirs is shared. Texts that agree in a band of such values are compared on their full sets.
+    """
+    def shingles(found: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(found) - SHINGLE_WORDS + 1, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(found, i, SHINGLE_WORDS))))
+
+    sets = materialize(_texts(docs, text, keys).select(F.col("text_key").alias("id"), F.get(F.transform(F.array(words("text")), shingles), F.lit(0)).alias("shingles")))
+    numbers = random.Random(11)
+    nearest = lambda number: F.array_min(F.transform("shingles", lambda value: value.bitwiseXOR(F.lit(number))))
+    bands = [F.xxhash64(F.lit(band), *(nearest(numbers.getrandbits(63)) for _ in range(BAND_VALUES))) for band in range(BANDS)]
+    members = shared_buckets(materialize(sets.select("id", F.explode(F.array(*bands)).alias("bucket"))))
+    return smallest_reachable(confirmed_links(candidate_stars(members), sets, COPY_PERCENT))
+
+
 def revealing_terms(docs: DataFrame, text: str, rows: DataFrame, found: DataFrame) -> DataFrame | None:
-    """The terms that give an entity away, or None if no entity is in enough texts.
+    """The terms that give an entity away, or None if there are none.
 
-    Terms and entities are counted by the documents that hold them. Only different
-    texts bear a term out, so that copies of one text prove nothing.
+    Terms and entities are counted by the documents that hold them. Only texts that
+    aren't near copies of each other bear a term out.
     """
     entity = F.concat_ws(":", "kind", F.lower("value")).alias("entity")
     holding = materialize(found.select("row", entity).distinct().join(rows.select("row", "text_key"), "row")
                           .groupBy("entity", "text_key").agg(F.count("*").alias("copies")))
-    entities = materialize(holding.groupBy("entity").agg(F.sum("copies").alias("entity_count"), F.count("*").alias("texts"))
-                           .filter(F.col("texts") >= LEAST_TEXTS).drop("texts"))
+    often = holding.groupBy("entity").agg(F.count("*").alias("texts")).filter(F.col("texts") >= LEAST_TEXTS)
+    holding = materialize(holding.join(often.select("entity"), "entity", "left_semi"))
+    if holding.isEmpty():
+        return None
+    groups = near_copies(docs, text, materialize(holding.select("text_key").distinct()))
+    holding = materialize(holding.join(groups.withColumnRenamed("id", "text_key"), "text_key", "left").withColumn("source", F.coalesce("component", "text_key")))
+    enough = F.count_distinct("source") >= LEAST_TEXTS
+    # Entities that are always together, as on copies of a long list, have the same terms: one of them stands for all.
+    same_texts = [F.bit_xor(F.xxhash64("text_key", F.lit(seed))).alias(f"texts{seed}") for seed in (1, 2)]
+    entities = holding.groupBy("entity").agg(F.sum("copies").alias("entity_count"), enough.alias("enough"), *same_texts).filter("enough")
+    entities = materialize(entities.groupBy("texts1", "texts2", "entity_count").agg(F.min("entity").alias("entity")).select("entity", "entity_count"))
     if entities.isEmpty():
         return None
     holding = materialize(holding.join(entities, "entity", "left_semi"))
     terms = _texts(docs, text, materialize(holding.select("text_key").distinct())).select("text_key", F.explode(_terms("text")).alias("term"))
-    together = materialize(terms.join(holding, "text_key").groupBy("entity", "term").agg(F.sum("copies").alias("both"), F.count("*").alias("texts"))
-                           .filter(F.col("texts") >= LEAST_TEXTS))
-    counts = docs.select(F.explode(_terms(text)).alias("term")).groupBy("term").agg(F.count("*").alias("term_count"))
+    together = materialize(terms.join(holding, "text_key").groupBy("entity", "term").agg(F.sum("copies").alias("both"), enough.alias("enough")).filter("enough"))
+    # Only terms that are borne out are counted over all documents.
+    candidates = materialize(together.select("term").distinct())
+    counts = docs.select(F.explode(_terms(text)).alias("term")).join(_beside(candidates), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_count"))
     total = F.lit(docs.count())
     information = F.log(total / F.col("entity_count"))
     mutual = F.log(F.col("both") * total / (F.col("entity_count") * F.col("term_count")))
@@ -155,9 +191,11 @@ def personal_data(docs: DataFrame, text: str = "text", keep: list[str] | None =
 
     A span has (kind, start, end): kind is the index in `KINDS`, offsets count
     characters and the end is exclusive. Null and empty texts have no spans.
-    Repeated rows and rows without an id are kept apart and all returned.
+    Repeated rows and rows without an id are kept apart and all returned. A column of
+    `docs` that is named `found` isn't returned.
     """
-    rows, found = mentions(docs, text, keep or docs.columns)
+    keep = [name for name in keep or docs.columns if name != "found"]
+    rows, found = mentions(docs, text, keep)
     found = materialize(found)
     spans = found.select("row", "kind", "start", "end")
     revealing = revealing_terms(docs, text, rows, found)
@@ -173,7 +211,7 @@ def personal_data(docs: DataFrame, text: str = "text", keep: list[str] | None =
     spans = spans.groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct(kind.alias("kind"), F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end")))).alias("found"))
     none = F.array().cast("array<struct<kind:int,start:int,end:int>>")
-    return rows.join(spans, "row", "left").withColumn("found", F.coalesce("found", none)).drop("row", "text_key")
+    return rows.join(spans, "row", "left").select("doc.*", F.coalesce("found", none).alias("found"))
 
 
 def masked(text: str = "text", found: str = "found") -> Column:

@@ -58,6 +58,24 @@ def test_revealing_terms_are_masked_wherever_they_occur(spark):
     assert out[12] == "mail and other things 2" and out[101] == "copied quixotic [EMAIL]"
 
 
+def test_versions_of_a_note_reveal_nothing(spark):
+    note = "The harbour committee met at the old lighthouse to plan the dredging of the northern channel before winter and asked all owners of boats to write to pat@example.org with their wishes, as the storms of last year had moved so much sand that larger boats could enter at high tide only. Please answer by the end of {}"
+    rows = [(i, note.format(month)) for i, month in enumerate(["April", "May", "June", "July"])]
+    rows += [(10, "A lighthouse keeper joined the committee")] + [(20 + i, f"other things about {i}") for i in range(60)]
+    rows += [(100 + i, f"{word} {word}s, quartzberg: " + ", ".join(f"p{k}@example.net" for k in range(40))) for i, word in enumerate(["red", "blue", "green"])]
+    out = {r["doc_id"]: r["text"] for r in personal_data(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", masked().alias("text")).collect()}
+    assert out[10] == rows[4][1] and out[1] == rows[1][1].replace("pat@example.org", "[EMAIL]")
+    assert "quartzberg" in out[100]  # lists of the same forty addresses are near copies too
+
+
+def test_clashing_columns_and_repeated_rows(spark):
+    row = ("a@b.cc", None, 1, "k", "f", "t")
+    df = spark.createDataFrame([row, row, (None, 2, 2, None, None, None)], "text string, doc_id long, row int, text_key string, found string, start string")
+    got = personal_data(df, keep=["doc_id", "row", "text_key", "start", "text"]).collect()
+    assert sorted((r["row"], r["text_key"], len(r["found"])) for r in got) == [(1, "k", 1), (1, "k", 1), (2, None, 0)]
+    assert len(personal_data(df).columns) == len(df.columns)  # a column named found gives way to the result
+
+
 @pytest.mark.parametrize("table", ["odd", "sf0.01"])
 def test_tables(spark, table):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], table, "documents.parquet"))
