@@ -138,6 +138,12 @@ def ko_alert_job(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_table(spark, out, "alerts").drop("batch_id")
 
 
+def expiring_health_job(spark: SparkSession, base: str, ttl_seconds: int = 900) -> DataFrame:
+    """Changes of each component's status, where children that fall silent count as UNKNOWN."""
+    out = run(spark, "expiring_health_job", jobs.start_expiring_health_job, reports_source(base), ttl_seconds=ttl_seconds)
+    return jobs.read_table(spark, out, "changes").drop("batch_id")
+
+
 def late_window_repair_job(spark: SparkSession, base: str) -> DataFrame:
     """Windows that the windowed job left wrong or missing, as late reports were dropped, in their right state.
 
