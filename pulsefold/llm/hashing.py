@@ -79,6 +79,7 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np
     left = np.repeat(bounds[1:], counts) - np.arange(len(words))  # words from here to the text's end
     for k in range(size):
         total = total * _SHINGLE_BASE
-        total[: len(words) - k] += np.where(left[: len(words) - k] > k, words[k:] + np.uint64(1), np.uint64(0))
+        reach = max(0, len(words) - k)
+        total[:reach] += np.where(left[:reach] > k, words[k:] + np.uint64(1), np.uint64(0))
     whole = (left >= size) | ((left == counts[texts]) & (counts[texts] < size))
     return mix(total[whole]), texts[whole]

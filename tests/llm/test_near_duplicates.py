@@ -75,6 +75,12 @@ def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_fewer_words_than_a_shingle_in_all(spark):
+    """A single text in its partition, and the same one among longer texts."""
+    rows = [(0, "x y"), (1, None), (2, "a b c d e f g"), (3, "X Y"), (4, "z")]
+    assert found(near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(5, "doc_id"))) == brute_force(rows)
+
+
 def test_repeated_rows_and_null_ids(spark):
     rows = [(3, "p q r s t u"), (3, "p q r s t u"), (None, "p q r s t u"), (1, "P q r s t u"), (None, None)]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
