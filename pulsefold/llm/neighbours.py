@@ -20,9 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TREES, BITS = 6, 24
-#: Candidates that the trees must hold together, as a multiple of the vectors in the forest. Vectors
-#: without clusters need this much for a recall over 0.9; clustered ones do with far less.
-REACH = 1.6
+#: Candidates that the trees must hold together, as a multiple of the vectors in the forest. Vectors without
+#: clusters need many for a good recall, clustered ones few, so each table's reach is the first of these that
+#: finds `RECALL` of the neighbours in a sample of it. With the last, all vectors are candidates.
+REACHES, RECALL = (0.05, 0.1, 0.2, 0.4, 0.8, 1.2, 1.6, 2.4, TREES), 0.95
+#: Vectors in that sample (about, and twice as many at most), and how many of them are searched for.
+SAMPLE, SAMPLE_QUERIES = 20_000, 200
 #: Vectors of a forest, and queries that are sent out at a time.
 CHUNK, QUERY_BLOCK = 50_000, 10_000
 
@@ -64,6 +67,23 @@ class PrefixForest:
             yield found
 
 
+def sufficient_reach(vectors: np.ndarray, count: int) -> float:
+    """The first of `REACHES` that finds `RECALL` of the `count` nearest vectors of those at the start of `vectors`."""
+    queries = vectors[:SAMPLE_QUERIES]
+    count = min(count, len(vectors) - 1)
+    if count < 1:
+        return REACHES[-1]
+    scores = queries @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    nearest = np.argpartition(scores, -count, 1)[:, -count:]
+    forest = PrefixForest(vectors)
+    for reach in REACHES[:-1]:
+        found = forest.candidates(queries, max(reach * len(vectors), count + 1))
+        if np.mean([held[own].mean() for held, own in zip(found, nearest, strict=True)]) >= RECALL:
+            return reach
+    return REACHES[-1]
+
+
 def _nearest(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, count: int, reach: float) -> Iterator[tuple]:
     forest = PrefixForest(vectors)
     wanted = min(max(reach * len(ids), count + 1), TREES * len(ids))
@@ -85,27 +105,35 @@ def usable(vector: str) -> Column:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, count: int = 20, id_column: str = "vec_id",
-                       vector: str = "embedding", reach: float = REACH) -> DataFrame:
+                       vector: str = "embedding", reach: float | None = None) -> DataFrame:
     """The `count` nearest other rows of each row that `queries` holds for.
 
     Returns (query_id, rank, id, score), the largest inner product first and ties
     by the smaller id. Null and zero vectors and those with null or non-finite
     components take no part, nor do those of another length than the query. Rows
-    that repeat an id are candidates of their own, but never of that id.
+    that repeat an id are candidates of their own, but never of that id; rows without
+    an id take no part. `reach` is chosen on a sample of the table unless given.
     """
     spark = vectors.sparkSession
-    rows = vectors.filter(usable(vector)).select(
+    rows = vectors.filter(usable(vector) & F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("id"), F.col(vector).cast("array<double>").alias("vector"), queries.alias("is_query"))
     asked = rows.filter("is_query").select("id", "vector", F.size("vector").alias("length"))
-    sizes = asked.groupBy("length").count().collect()
+    sizes = rows.groupBy(F.size("vector")).agg(F.count_if("is_query"), F.count("*")).collect()
     results = [spark.createDataFrame([], "query_id long, id long, score double")]
-    for length, total in sizes:
+    for length, total, of_length in sizes:
         blocks = -(-total // QUERY_BLOCK)
+        if blocks and reach is None:
+            one_in = -(-of_length // SAMPLE)
+            sample = rows.filter((F.size("vector") == length) & (F.pmod(F.xxhash64(F.lit(5), "id"), F.lit(one_in)) == 0))
+            sample = sample.select("vector").limit(2 * SAMPLE).toArrow()["vector"].combine_chunks()
+            enough = sufficient_reach(_matrix(sample, length), count) if len(sample) else REACHES[-1]
+        else:
+            enough = reach
         for k in range(blocks):
             block = asked.filter((F.col("length") == length) & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == k)).dropDuplicates(["id"]).toArrow()
             if len(block):
                 found = _matrix(block["vector"].combine_chunks(), length)
-                results.append(_search(rows.filter(F.size("vector") == length), block["id"].to_numpy(), found, count, reach))
+                results.append(_search(rows.filter(F.size("vector") == length), block["id"].to_numpy(), found, count, enough))
     every = results[0]
     for part in results[1:]:
         every = every.union(part)
