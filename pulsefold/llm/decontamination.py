@@ -71,14 +71,14 @@ def benchmark_windows(items: DataFrame, length: int) -> DataFrame:
 def matched_windows(docs: DataFrame, known: DataFrame, length: int) -> DataFrame:
     """Every document once, and once for each window with a `known` fingerprint.
 
-    `docs` has (id, words). Returns (id, n_words, start, length, window); the
-    row of the document itself has a start of -1.
+    `docs` has (id, text_key, words). Returns (id, text_key, n_words, start, length,
+    window); the row of the document itself has a start of -1.
     """
     start = F.col("start")
     hashed = windows_of(docs, length).withColumn("fingerprint", F.when(start >= 0, fingerprint("words", start, length)))
     matched = hashed.join(F.broadcast(known.withColumn("known", F.lit(True))), "fingerprint", "left")
     return matched.filter("known or start = -1").select(
-        "id", F.size("words").alias("n_words"), "start", F.lit(length).alias("length"),
+        "id", "text_key", F.size("words").alias("n_words"), "start", F.lit(length).alias("length"),
         F.when(start >= 0, window("words", start, length)).alias("window"))
 
 
@@ -90,9 +90,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     benchmark occurs (null: none), `n_hit` counts the words inside any, and `items` has the
     ids, as text, of the items with such a window. Null and empty texts have no
     words, on either side, and match nothing. An item without an id marks words but isn't
-    named. Rows with the same document id share their hits.
+    named. There is a result for each row, also where rows repeat an id or have none.
     """
-    docs = docs.select(F.col(id_column).alias("id"), words(text).alias("words"))
+    # The hash tells texts with the same id apart.
+    docs = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_key"), words(text).alias("words"))
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), words(item_text).alias("words"))
     lengths = {r[0] for r in items.select(F.least(F.size("words"), F.lit(WINDOW_WORDS))).distinct().collect()}
     found, windows = [], []
@@ -107,15 +108,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_i
     found = materialize(reduce(DataFrame.union, found))
     span = F.struct((F.col("start") + 1).alias("first"), (F.col("start") + F.col("length")).alias("last"))
     windows = reduce(DataFrame.union, windows)
-    hits = found.filter("start >= 0").select("id", "window", span.alias("span")).join(windows, "window").groupBy("id").agg(
+    hits = found.filter("start >= 0").select("id", "text_key", "window", span.alias("span")).join(windows, "window").groupBy("id", "text_key").agg(
         F.sort_array(F.collect_set("span")).alias("hits"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
     covered = F.aggregate(
         "hits", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),
         lambda done, x: F.struct((done["n"] + F.greatest(F.lit(0), x["last"] - F.greatest(done["end"], x["first"] - 1))).alias("n"),
                                  F.greatest(done["end"], x["last"]).alias("end")), lambda done: done["n"])
-    hits = hits.select(F.col("id").alias("hit_id"), "hits", covered.alias("n_hit"), "items")
-    every = found.filter("start = -1").select("id", F.col("n_words").cast("long").alias("n_words"))
-    return every.join(hits, F.col("id").eqNullSafe(F.col("hit_id")), "left").select(
+    hits = hits.select(F.col("id").alias("hit_id"), F.col("text_key").alias("hit_key"), "hits", covered.alias("n_hit"), "items")
+    every = found.filter("start = -1").select("id", "text_key", F.col("n_words").cast("long").alias("n_words"))
+    return every.join(hits, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key")), "left").select(
         F.col("id").alias(id_column), "n_words", "hits",
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 

@@ -53,6 +53,15 @@ def test_made_up_passages(spark):
     assert found(contamination(left.limit(0), right)) == {}
 
 
+def test_repeated_and_missing_ids(spark):
+    """Each row is judged by its own text; a repeated row counts as often as it occurs."""
+    passage = "a b c d e f g h i j"
+    rows = [(1, passage), (1, "k l"), (1, passage), (None, passage + " k"), (None, "k l"), (None, None)]
+    result = contamination(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, passage)], "item_id long, text string"))
+    got = sorted((r["doc_id"] or 0, r["n_words"], r["n_hit"], r["items"]) for r in result.collect())
+    assert got == [(0, 0, 0, []), (0, 2, 0, []), (0, 11, 10, ["7"]), (1, 2, 0, []), (1, 10, 10, ["7"]), (1, 10, 10, ["7"])]
+
+
 @pytest.mark.parametrize("table", ["odd", "sf0.01"])
 def test_tables(spark, table):
     read = lambda name: spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], table, f"{name}.parquet"))
