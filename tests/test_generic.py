@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsefold.operators.generic import fold_by_key, map_records
+from pulsefold.operators.generic import fold_by_key, map_records, scheduled_fold
 from pulsefold.plans import snapshots, text, userfolds, windows
 from sequential_fold import rows_to_state
 
@@ -52,3 +52,22 @@ def test_map_records(spark, odd_dir):
     assert [(r["key"], r["value"]) for r in kv] == [("k", "2"), ("none", "1")]
     rows = lambda df: sorted(map(repr, df.select("key", "value", "partition", "offset").collect()))
     assert rows(userfolds.uppercase_text_records(spark, odd_dir)) == rows(text.uppercase_text(spark, odd_dir))
+
+
+def test_scheduled_fold_finds_every_seed_without_broadcasts(spark):
+    """Seeds and records that are both partitioned by key still meet in one task."""
+    keys = spark.range(3000).select(F.concat(F.lit("k"), "id").alias("key"))
+    seeds = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    records = keys.join(spark.range(1, 21), how="cross").select("key", F.col("id").alias("seq"), F.timestamp_seconds("id").alias("at"), F.repeat(F.lit("x"), F.length("key") ** 3).alias("text"))
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "37"}
+    before = {k: spark.conf.get(k, None) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        out = scheduled_fold(records, seeds, "key", "seq", "at", lambda row: row["n"], lambda key, state, row: state + 1,
+                             lambda key, state: {"n": state}, "n long", 0, 10_000_000, 3).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sorted((r["key"], r["snapshot_ts"].second, r["n"]) for r in out) == sorted(
+        (f"k{i}", at, n) for i in range(3000) for at, n in ((10, 10), (20, 20), (30, 21)))
