@@ -29,6 +29,14 @@ DEFAULT_CHUNK_SIZE = 1 << 20
 
 BUCKET = "_chunk"
 
+# Reports that one task sorts. Compressed sizes, which adaptive execution goes by, say little about them.
+ROWS_PER_TASK = 1 << 17
+
+
+def tasks_for(df: DataFrame) -> int:
+    """How many tasks the rows of a materialized table need."""
+    return df.count() // ROWS_PER_TASK + 1
+
 
 def with_chunk(df: DataFrame, order_col: str, chunk_size: int, name: str = BUCKET) -> DataFrame:
     """Add the chunk number ``floor(order / chunk_size)`` of each row."""
@@ -53,6 +61,7 @@ def running(
     chunk_col: str = BUCKET,
     inclusive: bool = True,
     repartition: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add running aggregates over the rows of the same ``keys`` in ``order_col`` order.
 
@@ -64,10 +73,11 @@ def running(
 
     With ``repartition`` the input is first hash-partitioned by
     ``(keys, chunk)``: both the row pass and the chunk totals then read the same
-    shuffle output, so the input is computed once.
+    shuffle output, so the input is computed once. ``tasks`` sets the number of its
+    partitions (see :func:`tasks_for`).
     """
     if repartition:
-        df = df.repartition(*keys, chunk_col)
+        df = df.repartition(*([tasks] if tasks else []), *keys, chunk_col)
     frame_end = Window.currentRow if inclusive else -1
     w_in = (
         Window.partitionBy(*keys, chunk_col)

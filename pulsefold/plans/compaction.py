@@ -30,7 +30,7 @@ def needed_reports(reports: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) ->
     seeds = default_seeds(chunk_size=chunk_size)
     annot = annotate(reports, KEY, seeds)
     held = final_states(annot, KEY, seeds).filter(rollup_status("subcomponents").isNull()).select(*KEY)
-    decided = materialize(with_parent(annot.join(held, KEY, "left_semi"), KEY).filter("_verdict is not null").groupBy(*KEY).agg(
+    decided = materialize(with_parent(annot.join(held, KEY, "left_semi"), KEY, tasks=0).filter("_verdict is not null").groupBy(*KEY).agg(
         F.max("seq").alias("decided")))
     rows = annot.select(*COLUMNS).join(decided, KEY, "left")
     by_then = F.max(F.when(F.col("seq") <= F.col("decided"), F.col("seq")))

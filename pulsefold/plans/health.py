@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pulsefold.functions.status import any_status
 
 from pulsefold.functions.codec import component_json
-from pulsefold.operators.fold import Seeds, annotate, default_seeds, final_states, states_at, with_parent
+from pulsefold.operators.fold import ChildLists, Seeds, annotate, child_lists, default_seeds, final_states, with_children, with_parent
 from pulsefold.operators.scan import DEFAULT_CHUNK_SIZE, Running, running, with_chunk
 from pulsefold.plans.ingest import decode_reports
 from pulsefold.session import materialize
@@ -45,17 +45,14 @@ def component_health(spark: SparkSession, base: str, chunk_size: int = DEFAULT_C
     return health_of(fold_input(spark, base), default_seeds(chunk_size=chunk_size))
 
 
-def history_of(reports: DataFrame, seeds: Seeds | None = None, with_children: bool = True) -> DataFrame:
+def history_of(reports: DataFrame, seeds: Seeds | None = None, children: bool = True) -> DataFrame:
     """The state right after each report: one row per report."""
     seeds = seeds or default_seeds()
     annot = annotate(reports, KEY, seeds)
-    rows = with_parent(annot, KEY)
-    if not with_children:
-        return rows.select("component_id", "seq", "ts", "component_status")
-    probes = rows.select("component_id", F.col("seq").alias("_probe_seq"), "ts", "component_status")
-    return states_at(annot, probes, KEY, seeds).select(
-        "component_id", F.col("_probe_seq").alias("seq"), "ts", "component_status", "subcomponents"
-    )
+    if not children:
+        return with_parent(annot, KEY).select("component_id", "seq", "ts", "component_status")
+    lists = child_lists(annot, KEY, seeds)
+    return with_children(annot, with_parent(annot, KEY, lists), KEY, seeds, lists, ["ts", "component_status"]).select(HISTORY_COLUMNS)
 
 
 def component_status_history(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
@@ -67,14 +64,10 @@ def parent_history(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHU
     return parents_of(annotate(fold_input(spark, base), KEY, default_seeds(chunk_size=chunk_size)))
 
 
-def parents_of(annot: DataFrame, *extra: str) -> DataFrame:
+def parents_of(annot: DataFrame, *extra: str, lists: ChildLists | None = None) -> DataFrame:
     """Parent status right after and before each annotated report, with ``extra`` columns of it."""
-    rows = with_parent(annot, KEY)
-    rows = rows.select("component_id", "seq", "ts", "subcomponent_id", "component_status", "_s_parent", "_chunk", *extra)
-    rows = running(
-        rows, KEY, "seq", [Running("_prev_status", F.col("component_status"), "last")], inclusive=False
-    )
-    return rows.withColumn("from_status", F.coalesce(F.col("_prev_status"), F.col("_s_parent")))
+    return with_parent(annot, KEY, lists).select(
+        "component_id", "seq", "ts", "subcomponent_id", "component_status", "from_status", "_chunk", *extra, *(lists.columns if lists else []))
 
 
 def status_transitions(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
@@ -108,18 +101,19 @@ def ko_episodes(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_
 def ko_alerts(annot: DataFrame, seeds: Seeds) -> DataFrame:
     """An alert for every change of a component to or from KO, with the child that caused it
     and, where it became KO, the children that fail right after that report."""
-    changes = parents_of(annot).filter(
+    lists = child_lists(annot, KEY, seeds)
+    changes = parents_of(annot, lists=lists).filter(
         ~F.col("component_status").eqNullSafe(F.col("from_status")) & ((F.col("component_status") == "KO") | (F.col("from_status") == "KO")))
     alerts = materialize(changes.select(
-        "component_id", F.col("seq").alias("_probe_seq"), "ts", F.when(F.col("component_status") == "KO", "opened").otherwise("closed").alias("alert"),
+        "component_id", "seq", "_chunk", *lists.columns, "ts", F.when(F.col("component_status") == "KO", "opened").otherwise("closed").alias("alert"),
         F.col("component_status").alias("new_status"), F.col("subcomponent_id").alias("caused_by")))
     # Child lists are only built where a component became KO.
-    opened = states_at(annot, alerts.filter("alert = 'opened'"), KEY, seeds)
+    opened = with_children(annot, alerts.filter("alert = 'opened'"), KEY, seeds, lists, ["ts", "alert", "new_status", "caused_by"])
     failing = F.transform(F.filter("subcomponents", lambda c: c["status"] == "KO"), lambda c: c["subcomponent_id"])
     none = F.array().cast("array<string>")
     return opened.withColumn("failing_children", failing).drop("subcomponents").unionByName(
-        alerts.filter("alert = 'closed'").withColumn("failing_children", none)).select(
-        "component_id", F.col("_probe_seq").alias("seq"), "ts", "alert", "new_status", "caused_by", "failing_children")
+        alerts.filter("alert = 'closed'").drop("_chunk", *lists.columns).withColumn("failing_children", none)).select(
+        "component_id", "seq", "ts", "alert", "new_status", "caused_by", "failing_children")
 
 
 def latest_child_status(spark: SparkSession, base: str) -> DataFrame:
