@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions.status import any_status
 
-from pulsefold.operators.fold import annotate, default_seeds, final_states, states_at, with_parent
-from pulsefold.operators.scan import DEFAULT_CHUNK_SIZE, Running, running, with_chunk
+from pulsefold.operators.fold import annotate, child_lists, default_seeds, final_states, with_children, with_parent
+from pulsefold.operators.scan import DEFAULT_CHUNK_SIZE, Running, running, tasks_for, with_chunk
 from pulsefold.plans.health import fold_input, keyed_reports
 
 WINDOW_SECONDS = 30
@@ -59,14 +59,13 @@ def changelog_of(reports: DataFrame, seconds: int = WINDOW_SECONDS, chunk_size:
     """The window's state right after each report (or after the reports ``select`` keeps)."""
     seeds = default_seeds(chunk_size=chunk_size)
     annot = annotate(with_window(reports, seconds), GROUP, seeds)
-    rows = with_parent(annot, GROUP)
+    lists = child_lists(annot, GROUP, seeds)
+    rows = with_parent(annot, GROUP, lists)
     if select is not None:
         rows = select(rows)
-    probes = rows.select(*GROUP, F.col("seq").alias("_probe_seq"), "ts", "component_status",
-                         *[c for c in ("commit_end",) if c in rows.columns])
-    out = states_at(annot, probes, GROUP, seeds)
-    return out.select(
-        "component_id", "window_start", _window_end(seconds), F.col("_probe_seq").alias("seq"), "ts",
+    carry = [c for c in ("ts", "commit_end", "component_status") if c in rows.columns]
+    return with_children(annot, rows, GROUP, seeds, lists, carry).select(
+        "component_id", "window_start", _window_end(seconds), "seq", "ts",
         *[c for c in ("commit_end",) if c in rows.columns], "component_status", "subcomponents",
     )
 
@@ -75,18 +74,19 @@ def windowed_health_changelog(spark: SparkSession, base: str, chunk_size: int =
     return changelog_of(fold_input(spark, base), chunk_size=chunk_size)
 
 
-def with_arrival(reports: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE, keys=("component_id",)) -> DataFrame:
+def with_arrival(reports: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE, keys=("component_id",), tasks: int | None = None) -> DataFrame:
     """Add ``arrival``: the greatest timestamp among the key's reports up to this one in
     seq order (a stream's time as seen when the report arrives)."""
     r = with_chunk(reports, "seq", chunk_size)
-    return running(r, list(keys), "seq", [Running("arrival", F.col("ts"), "max")]).drop("_chunk")
+    return running(r, list(keys), "seq", [Running("arrival", F.col("ts"), "max")], tasks=tasks).drop("_chunk")
 
 
 def commit_coalesced_changelog(spark: SparkSession, base: str, seconds: int = WINDOW_SECONDS,
                                chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """The windowed changelog as a 30-second commit interval publishes it: per key,
     window and commit, only the last update."""
-    reports = with_arrival(keyed_reports(spark, base), chunk_size)
+    reports = keyed_reports(spark, base)
+    reports = with_arrival(reports, chunk_size, tasks=tasks_for(reports))
     reports = reports.withColumn(
         "commit_end", window_start(F.col("arrival"), seconds) + F.expr(f"INTERVAL {seconds} SECONDS")
     )
