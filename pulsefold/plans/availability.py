@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsefold.operators.fold import annotate
-from pulsefold.operators.scan import DEFAULT_CHUNK_SIZE, Running, running, with_chunk
+from pulsefold.operators.scan import DEFAULT_CHUNK_SIZE, Running, running, tasks_for, with_chunk
 from pulsefold.plans.health import keyed_reports, parents_of
 from pulsefold.plans.snapshots import DEFAULT_END, DEFAULT_START, _micros, registry_seeds
 from pulsefold.plans.windows import with_arrival
@@ -57,8 +57,10 @@ def daily_availability(spark: SparkSession, base: str, start: dt.datetime = DEFA
                        chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """How long each registered component was OK, KO and UNKNOWN on each day, components that never report included."""
     seeds = registry_seeds(spark, base, chunk_size)
-    reports = keyed_reports(spark, base).join(seeds.table.select("component_id"), "component_id", "left_semi")
-    parents = parents_of(annotate(with_arrival(reports, chunk_size), ["component_id"], seeds), "arrival")
+    reports = keyed_reports(spark, base)
+    tasks = tasks_for(reports)
+    reports = reports.join(seeds.table.select("component_id"), "component_id", "left_semi")
+    parents = parents_of(annotate(with_arrival(reports, chunk_size, tasks=tasks), ["component_id"], seeds), "arrival")
     changes = parents.filter(~F.col("component_status").eqNullSafe(F.col("from_status"))).withColumnRenamed("component_status", "to_status")
     components = seeds.table.select("component_id", F.col("component_status").alias("first_status"))
     return time_per_day(changes, components, ["component_id"], ["OK", "KO", "UNKNOWN"], start, end)
