@@ -71,3 +71,26 @@ def test_scheduled_fold_finds_every_seed_without_broadcasts(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert sorted((r["key"], r["snapshot_ts"].second, r["n"]) for r in out) == sorted(
         (f"k{i}", at, n) for i in range(3000) for at, n in ((10, 10), (20, 20), (30, 21)))
+
+
+def test_alerts_find_every_seed_without_broadcasts(spark):
+    """The emit hook gets the state of every key where seeds and records are both partitioned by key."""
+    keys = spark.range(3000).select(F.concat(F.lit("k"), "id").alias("component_id"))
+    seeds = keys.groupBy("component_id").agg(F.count(F.lit(1)).alias("n"))
+    records = keys.join(spark.range(1, 21), how="cross").select(
+        "component_id", F.col("id").alias("seq"), F.timestamp_seconds("id").alias("at"), F.repeat(F.lit("x"), F.length("component_id") ** 3).alias("text"))
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "37"}
+    before = {k: spark.conf.get(k, None) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        # Each key has counted 1 + 20 by the last tick, and fails from then on.
+        out = scheduled_fold(
+            records, seeds, "component_id", "seq", "at", lambda row: row["n"], lambda key, state, row: state + 1,
+            lambda key, state: {"component_status": "KO" if state == 21 else "OK", "subcomponents": [{"subcomponent_id": str(state), "status": "KO"}]},
+            "component_status string, subcomponents array<struct<subcomponent_id:string,status:string>>", 0, 10_000_000, 3,
+            emit=userfolds.failing_alerts).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sorted((r["component_id"], r["snapshot_ts"].second, r["failing_children"]) for r in out) == sorted((f"k{i}", 30, ["21"]) for i in range(3000))
