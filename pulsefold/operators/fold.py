@@ -531,64 +531,59 @@ def final_states(annot: DataFrame, group_cols: list[str], seeds: Seeds) -> DataF
         F.first("_slot").alias("_slot"),
         F.max("seq").alias("_last_seq"),
     )
-    if seeds.is_default:
-        groups = annot.select(*g).distinct()
-        seedrows = groups.select(*g, F.explode(_lit_children(seeds)).alias("_sp")).select(
-            *g, F.col("_sp.pos").alias("pos"), F.col("_sp.sid").alias("sid"),
-            F.col("_sp.scode").alias("scode"), F.col("_sp.updatable").alias("updatable"),
-        )
-    else:
-        seedrows = seed_positions(seeds)
-        parent0 = seeds.table.select("component_id", F.col("component_status").alias("_s_parent"))
-    reported = per_child.select(*g, F.col(CID).alias("sid"), "_c", "_first_seq", "_slot", "_last_seq")
-    seeded_kids = seedrows.join(
-        reported.filter(F.col("_slot").isNotNull()).drop("_slot", "_first_seq"), [*g, "sid"], "left"
-    ).select(
-        *g, F.lit(0).alias("_tag"), F.col("pos").cast("long").alias("_ord"), "sid",
-        F.when(F.col("updatable"), F.coalesce(F.col("_c"), F.col("scode"))).otherwise(F.col("scode")).alias("_c"),
-        "_last_seq",
-    )
-    new_kids = reported.filter(F.col("_slot").isNull()).select(
-        *g, F.lit(1).alias("_tag"), F.col("_first_seq").alias("_ord"), "sid", "_c", "_last_seq"
-    )
-    # One aggregate gives the ordered child list and whether the group had reports.
-    kids = seeded_kids.unionByName(new_kids).groupBy(*g).agg(
-        F.array_sort(F.collect_list(F.struct("_tag", "_ord", "sid", "_c"))).alias("_kids"),
+
+    def entry(new: Column, order: Column, seed: int, sid: Column, code: Column) -> Column:
+        """A child in its place: seeded ones first, then new ones by first arrival."""
+        return F.struct(new.cast("int").alias("_tag"), order.cast("long").alias("_ord"), F.lit(seed).alias("_seed"), sid.alias("sid"), code.alias("_c"))
+
+    slot = F.col("_slot")
+    state = per_child.groupBy(*g).agg(
+        F.collect_list(entry(slot.isNull(), F.coalesce(slot, "_first_seq"), 0, F.col(CID), F.col("_c"))).alias("_reported"),
         F.max("_last_seq").alias("_last_seq"),
     )
-    kids = kids.select(
+    if seeds.is_default:
+        # Every group has reports: no seed table to join.
+        children = _lit_children(seeds)
+        seeded = F.transform(children, lambda c: entry(F.lit(0), c["pos"], 1, c["sid"], c["scode"]))
+        state = state.withColumn("_s_parent", F.lit(seeds.status).cast("string"))
+    else:
+        seeded = F.transform("_children", lambda c, i: entry(F.lit(0), i, 1, c["subcomponent_id"], status_code(c["status"])))
+        start = seeds.table.select("component_id", F.col("component_status").alias("_s_parent"), F.coalesce("subcomponents", F.array().cast(f"array<{_CHILD_OUT}>")).alias("_children"))
+        state = start.join(state, g, "left")
+    # A seeded child that was reported comes twice, first as reported.
+    state = state.select(*g, "_s_parent", "_last_seq", F.array_sort(
+        F.when(F.col("_reported").isNull(), seeded).otherwise(F.concat(seeded, "_reported"))).alias("_all"))
+
+    def unreported(k: Column, i: Column) -> Column:
+        before = F.get("_all", i - 1)
+        return (k["_seed"] == 0) | (i == 0) | (before["_ord"] != k["_ord"])
+
+    state = state.select(*g, "_s_parent", "_last_seq", F.filter("_all", unreported).alias("_kids"))
+    state = materialize(state.select(
         *g,
+        "_s_parent",
         F.transform(
             "_kids",
             lambda k: F.struct(k["sid"].alias("subcomponent_id"), code_status(k["_c"]).alias("status")),
-        ).alias("subcomponents"),
+        ).cast(f"array<{_CHILD_OUT}>").alias("subcomponents"),
         F.when(F.exists("_kids", lambda k: k["_c"] == 1), F.lit("KO"))
         .when(F.exists("_kids", lambda k: k["_c"] == 2), F.lit("UNKNOWN"))
         .when(F.forall("_kids", lambda k: k["_c"] == 0), F.lit("OK"))
         .alias("_verdict"),
         "_last_seq",
-    )
-    if seeds.is_default:
-        # Every group has reports, hence children: no seed table to join.
-        state = kids.withColumn("_s_parent", F.lit(seeds.status).cast("string"))
-    else:
-        state = parent0.join(kids, g, "left")
+    ))
     # Groups whose final rollup is undecided keep their last decided parent.
     held_groups = state.filter(F.col("_verdict").isNull() & F.col("_last_seq").isNotNull()).select(*g)
-    held = (
-        with_parent(annot.join(held_groups, g, "left_semi"), g, tasks=0)
-        .groupBy(*g)
-        .agg(F.max_by("component_status", "seq").alias("_held_parent"))
-    )
-    state = state.join(held, g, "left")
+    if held_groups.isEmpty():
+        held_parent = F.lit(None).cast("string")
+    else:
+        # Few reports belong to such groups, and the scan reads them several times.
+        undecided = materialize(annot.join(held_groups, g, "left_semi"))
+        held = with_parent(undecided, g).groupBy(*g).agg(F.max_by("component_status", "seq").alias("_held_parent"))
+        state, held_parent = state.join(held, g, "left"), F.col("_held_parent")
     parent = (
         F.when(F.col("_last_seq").isNull(), F.col("_s_parent"))
         .when(F.col("_verdict").isNotNull(), F.col("_verdict"))
-        .otherwise(F.col("_held_parent"))
-    )
-    empty = F.array().cast(f"array<{_CHILD_OUT}>")
-    return state.select(
-        *g,
-        parent.alias("component_status"),
-        F.coalesce(F.col("subcomponents").cast(f"array<{_CHILD_OUT}>"), empty).alias("subcomponents"),
+        .otherwise(held_parent)
     )
+    return state.select(*g, parent.alias("component_status"), F.coalesce("subcomponents", F.array().cast(f"array<{_CHILD_OUT}>")).alias("subcomponents"))
