@@ -13,7 +13,7 @@ from pulsefold.functions.status import any_status
 
 from pulsefold.functions.codec import component_json
 from pulsefold.operators.fold import ChildLists, Seeds, annotate, child_lists, default_seeds, final_states, with_children, with_parent
-from pulsefold.operators.scan import DEFAULT_CHUNK_SIZE, Running, running, with_chunk
+from pulsefold.operators.scan import DEFAULT_CHUNK_SIZE, Running, running, tasks_for, with_chunk
 from pulsefold.plans.ingest import decode_reports
 from pulsefold.session import materialize
 
@@ -87,10 +87,10 @@ def ko_episodes(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_
     h = parent_history(spark, base, chunk_size)
     is_ko = F.col("component_status") == "KO"
     was_ko = F.col("from_status") == "KO"
-    edges = h.filter(is_ko != was_ko).select(
+    edges = materialize(h.filter(is_ko != was_ko).select(
         "component_id", "seq", "ts", "_chunk", is_ko.alias("_opens")
-    )
-    edges = running(edges, KEY, "seq", [Running("_n", F.col("_opens").cast("int"), "sum")])
+    ))
+    edges = running(edges, KEY, "seq", [Running("_n", F.col("_opens").cast("int"), "sum")], tasks=tasks_for(edges))
     opens = edges.filter("_opens").select("component_id", "_n", F.col("seq").alias("start_seq"), F.col("ts").alias("start_ts"))
     closes = edges.filter(~F.col("_opens")).select("component_id", "_n", F.col("seq").alias("end_seq"), F.col("ts").alias("end_ts"))
     return opens.join(closes, ["component_id", "_n"], "left").select(
