@@ -19,6 +19,7 @@ from pulsefold.functions.codec import (
     with_component_fields,
     with_report_fields,
 )
+from pulsefold.operators.scan import tasks_for
 from pulsefold.sources.topics import distinct_records, read_topic, table_path, to_records
 
 REPORT_COLUMNS = ["component_id", "subcomponent_id", "status", "ts", "seq", "partition"]
@@ -64,7 +65,8 @@ def rejects_from_records(records: DataFrame) -> DataFrame:
 
 def decode_reports(spark: SparkSession, base: str) -> DataFrame:
     """Valid child reports, one per distinct record, statuses normalized."""
-    return distinct_records(reports_from_records(to_records(report_topic(spark, base))))
+    topic = report_topic(spark, base)
+    return distinct_records(reports_from_records(to_records(topic)), tasks=tasks_for(topic))
 
 
 def report_rejects(spark: SparkSession, base: str) -> DataFrame:

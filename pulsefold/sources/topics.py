@@ -60,8 +60,12 @@ def to_records(topic: DataFrame) -> DataFrame:
     )
 
 
-def distinct_records(df: DataFrame, partition_col: str = "partition", seq_col: str = "seq") -> DataFrame:
-    """One row per record: rows repeating a (partition, offset) are identical copies."""
+def distinct_records(df: DataFrame, partition_col: str = "partition", seq_col: str = "seq", tasks: int | None = None) -> DataFrame:
+    """One row per record: rows repeating a (partition, offset) are identical copies.
+
+    With ``tasks``, records are dealt over so many, and sorted there only, not also before they move."""
+    if tasks:
+        df = df.repartition(tasks, partition_col, seq_col)
     return df.dropDuplicates([partition_col, seq_col])
 
 
