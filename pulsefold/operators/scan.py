@@ -74,8 +74,10 @@ def running(
     With ``repartition`` the input is first hash-partitioned by
     ``(keys, chunk)``: both the row pass and the chunk totals then read the same
     shuffle output, so the input is computed once. ``tasks`` sets the number of its
-    partitions (see :func:`tasks_for`).
+    partitions (see :func:`tasks_for`); ``df`` is then materialized, and its sums and
+    maxima are totalled before they move.
     """
+    early = df if tasks and all(a.kind in ("sum", "max") for a in aggs) else None
     if repartition:
         df = df.repartition(*([tasks] if tasks else []), *keys, chunk_col)
     frame_end = Window.currentRow if inclusive else -1
@@ -85,7 +87,8 @@ def running(
         .rowsBetween(Window.unboundedPreceding, frame_end)
     )
     vals = {a.name: f"_v_{a.name}" for a in aggs}
-    base = df.select("*", *[a.value.alias(vals[a.name]) for a in aggs])
+    values = [a.value.alias(vals[a.name]) for a in aggs]
+    base = df.select("*", *values)
 
     within = []
     totals = []
@@ -108,7 +111,7 @@ def running(
             raise ValueError(f"unknown running aggregate {a.kind!r}")
 
     with_within = base.select("*", *within)
-    chunk_totals = base.groupBy(*keys, chunk_col).agg(*totals)
+    chunk_totals = (base if early is None else early.select("*", *values)).groupBy(*keys, chunk_col).agg(*totals)
 
     w_before = (
         Window.partitionBy(*keys).orderBy(chunk_col).rowsBetween(Window.unboundedPreceding, -1)

@@ -16,6 +16,7 @@ from pulsefold.operators.fold import annotate, child_lists, default_seeds, final
 from pulsefold.operators.scan import DEFAULT_CHUNK_SIZE, Running, running, tasks_for, with_chunk
 from pulsefold.plans.health import fold_input, keyed_reports
 from pulsefold.session import materialize
+from pulsefold.sources.topics import distinct_records
 
 WINDOW_SECONDS = 30
 # A windowed stream keeps a window open for updates this long after stream time passes it.
@@ -56,13 +57,14 @@ def windowed_health(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CH
 
 
 def changelog_of(reports: DataFrame, seconds: int = WINDOW_SECONDS, chunk_size: int = DEFAULT_CHUNK_SIZE, select=None) -> DataFrame:
-    """The window's state right after each report (or after the reports ``select`` keeps)."""
+    """The window's state right after each report (or after those whose ``seq`` is in ``select(reports)``, a table
+    with the group columns and ``seq``)."""
     seeds = default_seeds(chunk_size=chunk_size)
     annot = annotate(with_window(reports, seconds), GROUP, seeds)
     lists = child_lists(annot, GROUP, seeds)
     rows = with_parent(annot, GROUP, lists)
     if select is not None:
-        rows = select(rows)
+        rows = rows.join(select(annot), [*GROUP, "seq"], "left_semi")
     carry = [c for c in ("ts", "commit_end", "component_status") if c in rows.columns]
     return with_children(annot, rows, GROUP, seeds, lists, carry).select(
         "component_id", "window_start", _window_end(seconds), "seq", "ts",
@@ -74,11 +76,13 @@ def windowed_health_changelog(spark: SparkSession, base: str, chunk_size: int =
     return changelog_of(fold_input(spark, base), chunk_size=chunk_size)
 
 
-def with_arrival(reports: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE, keys=("component_id",), tasks: int | None = None) -> DataFrame:
+def with_arrival(reports: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE, keys=("component_id",), tasks: int | None = None,
+                 keep_chunk: bool = False) -> DataFrame:
     """Add ``arrival``: the greatest timestamp among the key's reports up to this one in
     seq order (a stream's time as seen when the report arrives)."""
     r = with_chunk(reports, "seq", chunk_size)
-    return running(r, list(keys), "seq", [Running("arrival", F.col("ts"), "max")], tasks=tasks).drop("_chunk")
+    r = running(r, list(keys), "seq", [Running("arrival", F.col("ts"), "max")], tasks=tasks)
+    return r if keep_chunk else r.drop("_chunk")
 
 
 def commit_coalesced_changelog(spark: SparkSession, base: str, seconds: int = WINDOW_SECONDS,
@@ -91,9 +95,8 @@ def commit_coalesced_changelog(spark: SparkSession, base: str, seconds: int = WI
         "commit_end", window_start(F.col("arrival"), seconds) + F.expr(f"INTERVAL {seconds} SECONDS")
     )
 
-    def last_per_commit(rows: DataFrame) -> DataFrame:
-        last = rows.groupBy(*GROUP, "commit_end").agg(F.max("seq").alias("seq"))
-        return rows.join(last, [*GROUP, "commit_end", "seq"], "left_semi")
+    def last_per_commit(reports: DataFrame) -> DataFrame:
+        return reports.groupBy(*GROUP, "commit_end").agg(F.max("seq").alias("seq")).select(*GROUP, "seq")
 
     out = changelog_of(reports, seconds, chunk_size, select=last_per_commit)
     return out.select(
@@ -111,13 +114,13 @@ def late_report_filter(spark: SparkSession, base: str, seconds: int = WINDOW_SEC
 
 
 def with_lateness(reports: DataFrame, seconds: int = WINDOW_SECONDS, lateness_hours: int = LATENESS_HOURS,
-                  chunk_size: int = DEFAULT_CHUNK_SIZE, before: str | None = None) -> DataFrame:
+                  chunk_size: int = DEFAULT_CHUNK_SIZE, before: str | None = None, tasks: int | None = None) -> DataFrame:
     """Add ``window_start``, ``stream_time`` (the partition's greatest time at earlier offsets) and ``late``.
 
     ``before`` names a column with the partition's greatest time before all of these reports.
     """
     r = with_chunk(reports, "seq", chunk_size)
-    r = running(r, ["partition"], "seq", [Running("stream_time", F.col("ts"), "max")], inclusive=False).drop("_chunk")
+    r = running(r, ["partition"], "seq", [Running("stream_time", F.col("ts"), "max")], inclusive=False, tasks=tasks).drop("_chunk")
     if before:
         r = r.withColumn("stream_time", F.greatest("stream_time", before)).drop(before)
     late = (F.col("window_start") + F.expr(f"INTERVAL {seconds} SECONDS")) <= (F.col("stream_time") - F.expr(f"INTERVAL {lateness_hours} HOURS"))
@@ -127,10 +130,10 @@ def with_lateness(reports: DataFrame, seconds: int = WINDOW_SECONDS, lateness_ho
 def window_corrections(reports: DataFrame, late: DataFrame, published: DataFrame) -> DataFrame:
     """The right state of every published window that is wrong or missing because its ``late`` reports were dropped.
 
-    Only windows with late reports are computed again, from all of their ``reports``.
+    Only windows with late reports are computed again, from all of their ``reports``, which may hold copies.
     """
     touched = late.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("n_late_reports"))
-    right = health_per_window(with_window(reports).join(touched, GROUP, "left_semi").drop("window_start"))
+    right = health_per_window(distinct_records(with_window(reports).join(touched, GROUP, "left_semi").drop("window_start")))
     old = published.select(*GROUP, F.struct("component_status", "subcomponents").alias("_old"))
     compared = right.join(touched, GROUP).join(old, GROUP, "left")
     same = F.struct("component_status", "subcomponents").eqNullSafe(F.col("_old"))

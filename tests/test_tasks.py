@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from pulsefold.plans.windows import with_arrival
+from pulsefold.session import materialize
 from pulsefold.sources.topics import distinct_records
 
 
@@ -15,6 +17,12 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_arrival_times_take_one_shuffle_of_the_reports(spark):
+    arrived = with_arrival(materialize(reports(spark)), chunk_size=8, tasks=3)
+    assert plan(arrived).count("REPARTITION_BY_NUM") == 1
+    assert arrived.filter("arrival = ts").count() == 64
+
+
 def test_copies_are_sorted_once(spark):
     twice = reports(spark).union(reports(spark))
     once = distinct_records(twice, tasks=3)
