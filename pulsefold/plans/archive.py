@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.functions.status import rollup_status
-from pulsefold.operators.fold import annotate, final_states, table_seeds
+from pulsefold.operators.fold import final_states, table_seeds
 from pulsefold.operators.scan import DEFAULT_CHUNK_SIZE
-from pulsefold.plans.health import fold_input
+from pulsefold.plans.health import keyed_reports
 from pulsefold.plans.ingest import decode_components, decode_reports
 
 KEY = ["component_id"]
@@ -57,7 +57,7 @@ def warm_start_health(spark: SparkSession, base: str, chunk_size: int = DEFAULT_
     """Each archived component's state after folding all new reports into its last
     archived state (kept as stored, null statuses included)."""
     seeds = table_seeds(latest_archived_state(spark, base), chunk_size)
-    return final_states(annotate(fold_input(spark, base), KEY, seeds), KEY, seeds)
+    return final_states(keyed_reports(spark, base), KEY, seeds)
 
 
 def status_drift_since_archive(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsefold.functions.codec import with_report_fields
-from pulsefold.operators.fold import annotate, final_states, table_seeds
+from pulsefold.operators.fold import final_states, table_seeds
 from pulsefold.operators.scan import DEFAULT_CHUNK_SIZE, Running, running, with_chunk
 from pulsefold.plans.health import fold_input
 from pulsefold.plans.ingest import report_topic
@@ -75,7 +75,7 @@ def report_repair_job(spark: SparkSession, base: str, path: str | None = None, c
     counts = materialize(repaired.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_repaired")))
     # Only components with repairs are folded, once with and once without them.
     seeds = table_seeds(registered.join(counts, KEY, "left_semi"), chunk_size)
-    health = lambda rows: final_states(annotate(rows, KEY, seeds), KEY, seeds)
+    health = lambda rows: final_states(materialize(rows), KEY, seeds)
     sent = reports.select("partition", "seq", "ts", *(F.col(f"old_{name}").alias(name) for name in ("component_id", "subcomponent_id", "status")))
     before = health(sent).select(*KEY, F.col("component_status").alias("old_status"))
     columns = ["partition", "seq", "ts", "component_id", "old_component_id", "subcomponent_id", "status"]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from pulsefold.operators.fold import annotate, table_seeds
 from pulsefold.plans.windows import with_arrival
 from pulsefold.session import materialize
 from pulsefold.sources.topics import distinct_records
@@ -17,6 +18,22 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_one_components_reports_meet_their_seed_in_many_tasks(spark):
+    old = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.coalescePartitions.enabled")}
+    seed = spark.createDataFrame([("a", "UNKNOWN", [(None, "OK"), ("x", "KO"), ("x", "OK")]), ("b", "OK", [])],
+                                 "component_id string, component_status string, subcomponents array<struct<subcomponent_id:string,status:string>>")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        out = annotate(materialize(reports(spark)), ["component_id"], table_seeds(seed, chunk_size=4))
+        rows = out.select("_slot", "_init", "_s_ko", "_n_seed", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 64 and {tuple(r)[:4] for r in rows} == {(1, 1, 1, 3)}
+    assert len({r["task"] for r in rows}) > 1
+
+
 def test_arrival_times_take_one_shuffle_of_the_reports(spark):
     arrived = with_arrival(materialize(reports(spark)), chunk_size=8, tasks=3)
     assert plan(arrived).count("REPARTITION_BY_NUM") == 1
