@@ -58,9 +58,8 @@ def daily_availability(spark: SparkSession, base: str, start: dt.datetime = DEFA
     """How long each registered component was OK, KO and UNKNOWN on each day, components that never report included."""
     seeds = registry_seeds(spark, base, chunk_size)
     reports = keyed_reports(spark, base)
-    tasks = tasks_for(reports)
-    reports = reports.join(seeds.table.select("component_id"), "component_id", "left_semi")
-    parents = parents_of(annotate(with_arrival(reports, chunk_size, tasks=tasks), ["component_id"], seeds), "arrival")
+    arrived = with_arrival(reports, chunk_size, tasks=tasks_for(reports), keep_chunk=True)
+    parents = parents_of(annotate(arrived, ["component_id"], seeds), "arrival")
     changes = parents.filter(~F.col("component_status").eqNullSafe(F.col("from_status"))).withColumnRenamed("component_status", "to_status")
     components = seeds.table.select("component_id", F.col("component_status").alias("first_status"))
     return time_per_day(changes, components, ["component_id"], ["OK", "KO", "UNKNOWN"], start, end)
