@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsefold.plans.archive import latest_archived_state
-from pulsefold.plans.health import keyed_reports
 from pulsefold.plans.ingest import snapshot_rejects
 from pulsefold.plans.monitoring import lateness_summary
 from pulsefold.plans.registry import seed_components
@@ -22,7 +21,7 @@ from pulsefold.sources.sinks import replace_rows, write_records
 from pulsefold.sources.topics import table_path
 from pulsefold.streaming import jobs
 from pulsefold.streaming.history import start_health_history_job
-from pulsefold.streaming.ordered import published
+from pulsefold.streaming.ordered import published, staged_reports
 
 
 def stream_path(path: str) -> str:
@@ -153,7 +152,7 @@ def late_window_repair_job(spark: SparkSession, base: str) -> DataFrame:
     by_day = lambda windows: windows.withColumn("day", utc_day(F.col("window_start")))
     by_day(jobs.final_windows(spark, out)).write.partitionBy("day").parquet(f"{out}/windows")
     windows = spark.read.parquet(f"{out}/windows").drop("day")
-    repairs = materialize(window_corrections(keyed_reports(spark, base), jobs.read_table(spark, out, "late"), windows))
+    repairs = materialize(window_corrections(staged_reports(spark, out), jobs.read_table(spark, out, "late"), windows))
     replace_rows(by_day(repairs), f"{out}/windows", ["component_id", "window_start"], "day")
     write_records(published(repairs), f"{out}/repairs")
     return repairs
