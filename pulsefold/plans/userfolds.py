@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pulsefold.functions import steps
 from pulsefold.operators.generic import fold_by_key, map_records, scheduled_fold
+from pulsefold.operators.scan import tasks_for
 from pulsefold.plans.health import keyed_reports
 from pulsefold.plans.registry import seed_components
 from pulsefold.plans.snapshots import DEFAULT_END, DEFAULT_START, Ticks
@@ -73,7 +74,8 @@ def registry_snapshots_by_scheduled_fold(
     generic scheduled fold (equal to the periodic snapshot replay)."""
     ticks = Ticks(start, end, interval_seconds)
     seeds = seed_components(spark, base)
-    reports = with_arrival(keyed_reports(spark, base)).select(
+    reports = keyed_reports(spark, base)
+    reports = with_arrival(reports, tasks=tasks_for(reports)).select(
         "component_id", "seq", "arrival", "subcomponent_id", "status"
     )
 
