component_status_history: reports are shuffled once

Symptom: On a 70 MB report topic the query wrote and read 300 MB of shuffle data.
Evidence: Reports moved four times: by offset to drop copies, then three times by component and offset range, once for each branch that reads them.
Fix: Copies are dropped after the reports are dealt by component and offset range, and the stored reports keep that layout, so later joins and windows leave them in place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2421 -> 2406 s, shuffle 4.24 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 12275 -> 10016 s, shuffle 29.12 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 4.11 GB, longest task 113 -> 90 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 2533 -> 2030 s, shuffle 4.24 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -145,7 +145,7 @@ def split_seeded(reports: DataFrame, seeds: Seeds) -> tuple[DataFrame, DataFrame
     return seeded, unseeded
 
 
-def annotate(reports: DataFrame, group_cols: list[str], seeds: Seeds, tasks: int | None = None) -> DataFrame:
+def annotate(reports: DataFrame, group_cols: list[str], seeds: Seeds, tasks: int | None = None, dealt: bool = False) -> DataFrame:
     """Prepare reports for the fold.
 
     Adds ``_chunk``, ``_code`` (status code), ``_slot`` (seed position the report
@@ -153,6 +153,7 @@ def annotate(reports: DataFrame, group_cols: list[str], seeds: Seeds, tasks: int
     seed counts ``_s_ko/_s_unk/_s_null`` and the seed parent ``_s_parent``.
     Reports of components without a seed are dropped when seeds are a table; ``reports`` are then
     read twice, and dealt over ``tasks`` (see :func:`tasks_for`) unless they have their chunks already.
+    ``dealt`` says that ``reports`` were just repartitioned by group and chunk, which the result then keeps.
     """
     chunked = BUCKET in reports.columns
     r = (reports if chunked else with_chunk(reports, "seq", seeds.chunk_size)).withColumn("_code", status_code(F.col("status")))
@@ -170,7 +171,7 @@ def annotate(reports: DataFrame, group_cols: list[str], seeds: Seeds, tasks: int
             F.lit(n if seeds.status is None else 0).alias("_s_null"),
             F.lit(seeds.status).cast("string").alias("_s_parent"),
             F.lit(n).alias("_n_seed"),
-        ))
+        ), dealt)
     # Seeds meet the reports by chunk, so that a component with many reports spreads over many tasks.
     by_chunk = ["component_id", BUCKET]
     start = r.select(*by_chunk).distinct().join(_derived(seeds, "summary", lambda: _seed_summary(seeds)), "component_id")
@@ -326,18 +327,23 @@ def _row_verdicts(rows: DataFrame, g: list[str], lists: ChildLists | None = None
     )
 
 
-def with_parent(annot: DataFrame, group_cols: list[str], lists: ChildLists | None = None, tasks: int | None = None) -> DataFrame:
+def with_parent(annot: DataFrame, group_cols: list[str], lists: ChildLists | None = None, tasks: int | None = None,
+                dealt: bool = False) -> DataFrame:
     """Add, per report, ``_verdict`` (the rollup right after it, null when undecided)
     and ``component_status`` (the parent right after it: the last decided
     verdict so far, else the seed's parent), and ``from_status``, the parent before it.
 
-    ``annot`` is counted to deal it over enough tasks, unless ``tasks`` is given (0 leaves it to Spark, for few rows).
+    ``annot`` is counted to deal it over enough tasks, unless ``tasks`` is given (0 leaves it to Spark, for few rows)
+    or it was ``dealt`` by group and chunk when it was annotated.
     With ``lists``, also the child list right after it, for :func:`with_children`."""
     g = list(group_cols)
     # Every row-level window and aggregate below is keyed by a superset of (group, chunk).
     # Only the chunk-level tables (one row per group, child and chunk) move again.
-    tasks = tasks_for(annot) if tasks is None else tasks
-    a = annot.repartition(*([tasks] if tasks else []), *g, BUCKET)
+    if dealt:
+        a = annot
+    else:
+        tasks = tasks_for(annot) if tasks is None else tasks
+        a = annot.repartition(*([tasks] if tasks else []), *g, BUCKET)
     # Three branches read the chunk table: it is computed once.
     chunks = materialize(_chunk_table(a, g, lists))
     rows = _row_verdicts(a.join(chunks, [*g, BUCKET], "left"), g, lists)

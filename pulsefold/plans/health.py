@@ -30,9 +30,11 @@ def keyed_reports(spark: SparkSession, base: str) -> DataFrame:
     return materialize(fold_input(spark, base))
 
 
-def fold_input(spark: SparkSession, base: str) -> DataFrame:
-    """The same reports for plans that hand them straight to the fold, which keeps its own copy."""
-    return decode_reports(spark, base).filter(F.col("component_id").isNotNull())
+def fold_input(spark: SparkSession, base: str, chunk_size: int | None = None) -> DataFrame:
+    """The same reports for plans that hand them straight to the fold, which keeps its own copy.
+
+    With ``chunk_size``, they are dealt by component and chunk already."""
+    return decode_reports(spark, base, chunk_size).filter(F.col("component_id").isNotNull())
 
 
 def health_of(reports: DataFrame, seeds: Seeds | None = None) -> DataFrame:
@@ -45,18 +47,18 @@ def component_health(spark: SparkSession, base: str, chunk_size: int = DEFAULT_C
     return health_of(fold_input(spark, base), default_seeds(chunk_size=chunk_size))
 
 
-def history_of(reports: DataFrame, seeds: Seeds | None = None, children: bool = True) -> DataFrame:
-    """The state right after each report: one row per report."""
+def history_of(reports: DataFrame, seeds: Seeds | None = None, children: bool = True, dealt: bool = False) -> DataFrame:
+    """The state right after each report: one row per report. ``dealt`` reports (see :func:`fold_input`) don't move again."""
     seeds = seeds or default_seeds()
-    annot = annotate(reports, KEY, seeds)
+    annot = annotate(reports, KEY, seeds, dealt=dealt)
     if not children:
-        return with_parent(annot, KEY).select("component_id", "seq", "ts", "component_status")
+        return with_parent(annot, KEY, dealt=dealt).select("component_id", "seq", "ts", "component_status")
     lists = child_lists(annot, KEY, seeds)
-    return with_children(annot, with_parent(annot, KEY, lists), KEY, seeds, lists, ["ts", "component_status"]).select(HISTORY_COLUMNS)
+    return with_children(annot, with_parent(annot, KEY, lists, dealt=dealt), KEY, seeds, lists, ["ts", "component_status"]).select(HISTORY_COLUMNS)
 
 
 def component_status_history(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
-    return history_of(fold_input(spark, base), default_seeds(chunk_size=chunk_size))
+    return history_of(fold_input(spark, base, chunk_size), default_seeds(chunk_size=chunk_size), dealt=True)
 
 
 def parent_history(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:

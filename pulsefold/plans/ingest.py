@@ -19,7 +19,7 @@ from pulsefold.functions.codec import (
     with_component_fields,
     with_report_fields,
 )
-from pulsefold.operators.scan import tasks_for
+from pulsefold.operators.scan import BUCKET, tasks_for, with_chunk
 from pulsefold.sources.topics import distinct_records, read_topic, table_path, to_records
 
 REPORT_COLUMNS = ["component_id", "subcomponent_id", "status", "ts", "seq", "partition"]
@@ -63,10 +63,15 @@ def rejects_from_records(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_reports(spark: SparkSession, base: str) -> DataFrame:
-    """Valid child reports, one per distinct record, statuses normalized."""
+def decode_reports(spark: SparkSession, base: str, chunk_size: int | None = None) -> DataFrame:
+    """Valid child reports, one per distinct record, statuses normalized.
+
+    With ``chunk_size``, they also have their chunk, and are dealt by component and chunk for the fold."""
     topic = report_topic(spark, base)
-    return distinct_records(reports_from_records(to_records(topic)), tasks=tasks_for(topic))
+    reports = reports_from_records(to_records(topic))
+    if chunk_size is None:
+        return distinct_records(reports, tasks=tasks_for(topic))
+    return distinct_records(with_chunk(reports, "seq", chunk_size), tasks=tasks_for(topic), by=("component_id", BUCKET))
 
 
 def report_rejects(spark: SparkSession, base: str) -> DataFrame:

@@ -80,13 +80,24 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df):
+def materialize(df, dealt: bool = False):
     """Compute ``df`` once, for a plan that reads it from several branches.
 
     The rows are written to the shared checkpoint folder and the lineage is
     cut there, so a lost executor costs a re-read, not a re-computation.
+
+    With ``dealt``, Spark keeps in mind by which keys ``df`` was repartitioned: later joins,
+    windows and groupings by these keys leave the rows where they are. Adaptive plans
+    don't pass this on, so ``df`` is planned without.
     """
-    sc = df.sparkSession.sparkContext
+    sc, conf = df.sparkSession.sparkContext, df.sparkSession.conf
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    if not dealt:
+        return df.checkpoint(eager=True)
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)

@@ -60,13 +60,15 @@ def to_records(topic: DataFrame) -> DataFrame:
     )
 
 
-def distinct_records(df: DataFrame, partition_col: str = "partition", seq_col: str = "seq", tasks: int | None = None) -> DataFrame:
+def distinct_records(df: DataFrame, partition_col: str = "partition", seq_col: str = "seq", tasks: int | None = None,
+                     by: tuple[str, ...] = ()) -> DataFrame:
     """One row per record: rows repeating a (partition, offset) are identical copies.
 
-    With ``tasks``, records are dealt over so many, and sorted there only, not also before they move."""
+    With ``tasks``, records are dealt over so many, and sorted there only, not also before they move.
+    ``by`` names other columns to deal them by, for a caller that needs them together."""
     if tasks:
-        df = df.repartition(tasks, partition_col, seq_col)
-    return df.dropDuplicates([partition_col, seq_col])
+        df = df.repartition(tasks, *(by or (partition_col, seq_col)))
+    return df.dropDuplicates([*by, partition_col, seq_col])
 
 
 def read_headers(spark: SparkSession, path: str) -> DataFrame:

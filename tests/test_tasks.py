@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from pulsefold.operators.fold import annotate, table_seeds
+from pulsefold.operators.fold import annotate, default_seeds, table_seeds
+from pulsefold.plans.health import component_status_history, fold_input, history_of
 from pulsefold.plans.windows import with_arrival
+from pulsefold.schema import TOPIC_SCHEMA
 from pulsefold.session import materialize
 from pulsefold.sources.topics import distinct_records
 
@@ -45,3 +47,25 @@ def test_copies_are_sorted_once(spark):
     once = distinct_records(twice, tasks=3)
     assert plan(once).count("Sort [") == 1
     assert once.count() == 64
+
+
+def write_reports(spark, base):
+    """A small status topic in which records come twice and some have no key, no status or no valid payload."""
+    value = F.when(F.col("id") % 11 == 0, "{").otherwise(F.to_json(F.struct(
+        F.concat(F.lit("child"), F.col("id") % 5).alias("subcomponentId"), F.get(F.array(*map(F.lit, ("OK", "OK", "KO", None))), (F.col("id") * 7 % 4).cast("int")).alias("subcomponentStatus"))))
+    rows = spark.range(120).select(
+        F.when(F.col("id") % 13 != 0, F.concat(F.lit("component"), F.col("id") % 3)).cast("binary").alias("key"), value.cast("binary").alias("value"), F.lit("status").alias("topic"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"), F.lit(0).alias("timestampType"))
+    rows.union(rows.filter("offset % 4 = 0")).select(TOPIC_SCHEMA.names).write.parquet(f"{base}/report_log.parquet")
+    return str(base)
+
+
+def test_the_history_moves_reports_once(spark, tmp_path):
+    base = write_reports(spark, tmp_path)
+    history = component_status_history(spark, base, chunk_size=16)
+    assert "REPARTITION" not in plan(history)
+    dealt = annotate(fold_input(spark, base, 16), ["component_id"], default_seeds(chunk_size=16), dealt=True)
+    assert "Exchange" not in plan(dealt.groupBy("component_id", "_chunk", "subcomponent_id").count())
+    again = history_of(fold_input(spark, base), default_seeds(chunk_size=16))
+    assert sorted(history.collect()) == sorted(again.collect())
+    assert history.count() == sum(i % 11 != 0 and i % 13 != 0 for i in range(120))
