ko_alert_job: reports are shuffled once after copies are dropped

Symptom: On a 70 MB report topic the job wrote 441 MB of shuffle data.
Evidence: After copies were dropped, all reports moved five more times: to meet starting states, three times for the parent status, and once for components whose last status is undecided.
Fix: Reports are dealt by component and offset range once per release and stored that way; starting states, statuses, alerts and undecided components are then found in place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1869 -> 1889 s, shuffle 5.40 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 8597 -> 8905 s, shuffle 34.99 -> 16.27 GB, spill 5.20 -> 5.20 GB, read 7.18 -> 7.18 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1873 -> 1772 s, shuffle 5.40 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -145,18 +145,16 @@ def split_seeded(reports: DataFrame, seeds: Seeds) -> tuple[DataFrame, DataFrame
     return seeded, unseeded
 
 
-def annotate(reports: DataFrame, group_cols: list[str], seeds: Seeds, tasks: int | None = None, dealt: bool = False) -> DataFrame:
+def annotate(reports: DataFrame, group_cols: list[str], seeds: Seeds, dealt: bool = False) -> DataFrame:
     """Prepare reports for the fold.
 
     Adds ``_chunk``, ``_code`` (status code), ``_slot`` (seed position the report
     updates, null for a new child), ``_init`` (that position's seed status code),
     seed counts ``_s_ko/_s_unk/_s_null`` and the seed parent ``_s_parent``.
     Reports of components without a seed are dropped when seeds are a table; ``reports`` are then
-    read twice, and dealt over ``tasks`` (see :func:`tasks_for`) unless they have their chunks already.
-    ``dealt`` says that ``reports`` were just repartitioned by group and chunk, which the result then keeps.
+    read twice. ``dealt`` says that they were repartitioned by group and chunk, which the result then keeps.
     """
-    chunked = BUCKET in reports.columns
-    r = (reports if chunked else with_chunk(reports, "seq", seeds.chunk_size)).withColumn("_code", status_code(F.col("status")))
+    r = (reports if BUCKET in reports.columns else with_chunk(reports, "seq", seeds.chunk_size)).withColumn("_code", status_code(F.col("status")))
     if seeds.is_default:
         lit = _lit_children(seeds)
         match = F.filter(lit, lambda c: c["updatable"] & (c["sid"] == F.col(CID)))
@@ -175,10 +173,8 @@ def annotate(reports: DataFrame, group_cols: list[str], seeds: Seeds, tasks: int
     # Seeds meet the reports by chunk, so that a component with many reports spreads over many tasks.
     by_chunk = ["component_id", BUCKET]
     start = r.select(*by_chunk).distinct().join(_derived(seeds, "summary", lambda: _seed_summary(seeds)), "component_id")
-    if tasks and tasks > 1 and not chunked:
-        r = r.repartition(tasks, *by_chunk)
     r = r.join(start, by_chunk).withColumn("_hit", F.get(F.filter("_kids", lambda c: c["sid"] == F.col(CID)), F.lit(0)))
-    return materialize(r.withColumns({"_slot": F.col("_hit.pos"), "_init": F.col("_hit.scode")}).drop("_kids", "_hit"))
+    return materialize(r.withColumns({"_slot": F.col("_hit.pos"), "_init": F.col("_hit.scode")}).drop("_kids", "_hit"), dealt)
 
 
 def _own_child(child: str, seq: str) -> Column:
@@ -526,14 +522,15 @@ def states_at(annot: DataFrame, probes: DataFrame, group_cols: list[str], seeds:
     )
 
 
-def final_states(reports: DataFrame, group_cols: list[str], seeds: Seeds) -> DataFrame:
+def final_states(reports: DataFrame, group_cols: list[str], seeds: Seeds, dealt: bool = False) -> DataFrame:
     """One row per group with its state after its last report.
 
     With a seed table, every seed gets a row (a seed without reports as given).
     The child list comes from one grouped aggregate, which meets the seeds once per
     group, not per report; the per-report scan runs only for groups whose final rollup
     is undecided (their held parent needs the history). ``reports`` are then read a
-    second time, so they should be materialized; those of :func:`annotate` will do too.
+    second time, so they should be materialized; those of :func:`annotate` will do too, and stay
+    in place if they were ``dealt`` there.
     """
     g = list(group_cols)
     # A null child id never matches another, so each such report is a child of its own.
@@ -594,9 +591,11 @@ def final_states(reports: DataFrame, group_cols: list[str], seeds: Seeds) -> Dat
         held_parent = F.lit(None).cast("string")
     else:
         # Few reports belong to such groups, and the scan reads them several times.
-        undecided = reports.join(held_groups, g, "left_semi")
-        undecided = materialize(undecided) if "_slot" in reports.columns else annotate(undecided, g, seeds)
-        held = materialize(with_parent(undecided, g).groupBy(*g).agg(F.max_by("component_status", "seq").alias("_held_parent")))
+        if dealt:
+            held_groups = reports.select(*g, BUCKET).distinct().join(held_groups, g, "left_semi")
+        undecided = reports.join(held_groups, held_groups.columns, "left_semi")
+        undecided = materialize(undecided, dealt) if "_slot" in reports.columns else annotate(undecided, g, seeds)
+        held = materialize(with_parent(undecided, g, dealt=dealt).groupBy(*g).agg(F.max_by("component_status", "seq").alias("_held_parent")))
         state, held_parent = state.join(held, g, "left"), F.col("_held_parent")
     parent = (
         F.when(F.col("_last_seq").isNull(), F.col("_s_parent"))

@@ -66,9 +66,9 @@ def parent_history(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHU
     return parents_of(annotate(fold_input(spark, base), KEY, default_seeds(chunk_size=chunk_size)))
 
 
-def parents_of(annot: DataFrame, *extra: str, lists: ChildLists | None = None) -> DataFrame:
+def parents_of(annot: DataFrame, *extra: str, lists: ChildLists | None = None, dealt: bool = False) -> DataFrame:
     """Parent status right after and before each annotated report, with ``extra`` columns of it."""
-    return with_parent(annot, KEY, lists).select(
+    return with_parent(annot, KEY, lists, dealt=dealt).select(
         "component_id", "seq", "ts", "subcomponent_id", "component_status", "from_status", "_chunk", *extra, *(lists.columns if lists else []))
 
 
@@ -100,11 +100,11 @@ def ko_episodes(spark: SparkSession, base: str, chunk_size: int = DEFAULT_CHUNK_
     )
 
 
-def ko_alerts(annot: DataFrame, seeds: Seeds) -> DataFrame:
+def ko_alerts(annot: DataFrame, seeds: Seeds, dealt: bool = False) -> DataFrame:
     """An alert for every change of a component to or from KO, with the child that caused it
     and, where it became KO, the children that fail right after that report."""
     lists = child_lists(annot, KEY, seeds)
-    changes = parents_of(annot, lists=lists).filter(
+    changes = parents_of(annot, lists=lists, dealt=dealt).filter(
         ~F.col("component_status").eqNullSafe(F.col("from_status")) & ((F.col("component_status") == "KO") | (F.col("from_status") == "KO")))
     alerts = materialize(changes.select(
         "component_id", "seq", "_chunk", *lists.columns, "ts", F.when(F.col("component_status") == "KO", "opened").otherwise("closed").alias("alert"),

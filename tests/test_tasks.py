@@ -2,8 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from pulsefold.operators.fold import annotate, default_seeds, table_seeds
-from pulsefold.plans.health import component_status_history, fold_input, history_of
+from pulsefold.operators.fold import annotate, default_seeds, final_states, table_seeds
+from pulsefold.plans.health import component_status_history, fold_input, history_of, ko_alerts, parents_of
 from pulsefold.plans.windows import with_arrival
 from pulsefold.schema import TOPIC_SCHEMA
 from pulsefold.session import materialize
@@ -69,3 +69,27 @@ def test_the_history_moves_reports_once(spark, tmp_path):
     again = history_of(fold_input(spark, base), default_seeds(chunk_size=16))
     assert sorted(history.collect()) == sorted(again.collect())
     assert history.count() == sum(i % 11 != 0 and i % 13 != 0 for i in range(120))
+
+
+def test_alerts_and_states_leave_dealt_reports_in_place(spark):
+    seed = spark.createDataFrame([("a", "KO", [(None, "OK"), ("x", None), ("x", "OK")]), ("b", "OK", []), ("idle", None, [])],
+                                 "component_id string, component_status string, subcomponents array<struct<subcomponent_id:string,status:string>>")
+    pick = lambda *values: F.get(F.array(*map(F.lit, values)), (F.hash("id") % 4 + 4).cast("int") % 4)
+    rows = materialize(reports(spark).withColumn("id", F.col("seq")).withColumns({
+        "component_id": F.when(F.col("id") % 3 > 0, "a").otherwise(F.when(F.col("id") % 5 > 0, "b").otherwise("unknown")),
+        "subcomponent_id": F.when(F.col("id") % 16 != 9, F.concat(F.lit("x"), F.when(F.col("id") % 2 > 0, (F.col("id") % 7).cast("string")).otherwise(""))),
+        "status": F.when(F.col("id") < 60, pick("OK", "KO", "OK", None))}).drop("id"))
+    seeds = table_seeds(seed, chunk_size=8)
+    dealt = materialize(rows.withColumn("_chunk", F.floor(F.col("seq") / 8)).repartition(5, "component_id", "_chunk"), dealt=True)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were many reports
+        moved, kept = annotate(rows, ["component_id"], seeds), annotate(dealt, ["component_id"], seeds, dealt=True)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "REPARTITION" not in plan(parents_of(kept, dealt=True))
+    assert "Exchange" not in plan(kept.groupBy("component_id", "_chunk", "subcomponent_id").count())
+    in_order = lambda df: sorted(map(repr, df.collect()))
+    assert in_order(ko_alerts(kept, seeds, dealt=True)) == in_order(ko_alerts(moved, seeds)) != []
+    states = in_order(final_states(kept, ["component_id"], seeds, dealt=True))
+    assert states == in_order(final_states(moved, ["component_id"], seeds)) and len(states) == 3
